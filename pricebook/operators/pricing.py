@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.rules import feeds_any_measure, measure_values
-from pricebook.plans.runs import finished_runs
 from pricebook.schemas import MEASURES, PRICING_GROUP
 
 RATE_KEY = ("run_id", "arm_sku_name", "arm_region_name")
@@ -63,9 +62,12 @@ def join_vm_rates(groups: DataFrame, keyed_rates: DataFrame) -> DataFrame:
     )
 
 
-def vm_pricing(runs: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFrame:
-    """The VM price comparison of every finished run (unordered; see :func:`order_pricing`)."""
-    done = finished_runs(runs).select("run_id")
+def vm_pricing(run_ids: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFrame:
+    """The VM price comparison of the runs in ``run_ids`` (unordered; see :func:`order_pricing`).
+
+    ``run_ids`` is a small frame of run ids, normally the finished runs.
+    """
+    done = run_ids.select("run_id")
     priced_keys = price_pivot(
         rates.join(done, "run_id", "left_semi").where(
             F.col("arm_sku_name").isNotNull() & F.col("arm_region_name").isNotNull()
@@ -87,13 +89,13 @@ def sku_region_prices(rates: DataFrame) -> DataFrame:
     return pivot.select(*RATE_KEY, "rates", *MEASURES)
 
 
-def vm_rate_matches(runs: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per VM group of finished runs: joined rates, rates feeding a measure, and whether it is priced.
+def vm_rate_matches(run_ids: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per VM group of the given runs: joined rates, rates feeding a measure, and whether it is priced.
 
     A VM record repeated k times counts its rates k times.  Rates are counted per
     key map-side first, so no VM-rate pairs are ever materialised.
     """
-    done = finished_runs(runs).select("run_id")
+    done = run_ids.select("run_id")
     values = measure_values()
     has_price = F.lit(False)
     for m in MEASURES:

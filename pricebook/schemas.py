@@ -209,3 +209,38 @@ VM_PRICING_SCHEMA = (
     + ", ".join(f"{m} decimal(24,10)" for m in MEASURES)
 )
 VM_PRICING_HISTORY_SCHEMA = VM_PRICING_SCHEMA + ", run_timestamp timestamp_ntz"
+
+# Raw input schemas, as the refresh receives them (every source value is text).
+REFRESH_RUNS_SCHEMA = (
+    "run_id bigint, subscription_id string, trigger string, scheduled_for timestamp_ntz, "
+    "started_at timestamp_ntz, finished_at timestamp_ntz, worker string"
+)
+SKU_RECORDS_SCHEMA = ", ".join(
+    ["run_id bigint"] + [f"{c} string" for c in SKU_RECORD_COLUMNS if c != "run_id"]
+)
+PRICE_PAGES_SCHEMA = (
+    "page_id bigint, run_id bigint, page_no int, status int, fetched_at timestamp_ntz, "
+    "received_at timestamp_ntz, next_page_link string"
+)
+PRICE_ITEMS_SCHEMA = (
+    "page_id bigint, item_no int, currency_code string, tier_minimum_units string, reservation_term string, "
+    "retail_price string, unit_price string, arm_region_name string, location string, "
+    "effective_start_date string, meter_id string, meter_name string, product_id string, "
+    "sku_id string, product_name string, sku_name string, service_name string, service_id string, "
+    "service_family string, unit_of_measure string, type string, is_primary_meter_region boolean, "
+    "arm_sku_name string, savings_plan array<struct<unit_price: string, retail_price: string, term: string>>"
+)
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL schema string such as ``"a bigint, b decimal(24,10)"``."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
