@@ -33,23 +33,36 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
-def item_checks() -> dict[str, Column]:
-    """Per price item: bad_number, bad_date and long_text flags (never NULL)."""
-    plan = F.col("savings_plan")
+def item_checks(get=F.col) -> dict[str, Column]:
+    """Per price item: bad_number, bad_date and long_text flags (never NULL).
+
+    ``get`` maps an item field name to its Column: ``F.col`` for flat item rows,
+    or ``lambda f: item[f]`` for an item struct inside an array (so a whole page
+    can be judged row-locally with ``exists``).
+    """
+    plan = get("savings_plan")
     bad_plan_number = F.exists(
         plan, lambda e: is_bad_decimal(e["unit_price"]) | is_bad_decimal(e["retail_price"])
     )
-    bad_number = _any([is_bad_decimal(F.col(c)) for c in RATE_NUMBER_COLUMNS] + [F.coalesce(bad_plan_number, F.lit(False))])
-    esd = F.col("effective_start_date")
+    bad_number = _any(
+        [is_bad_decimal(get(c)) for c in RATE_NUMBER_COLUMNS] + [F.coalesce(bad_plan_number, F.lit(False))]
+    )
+    esd = get("effective_start_date")
     bad_date = esd.isNotNull() & leading_date(esd).isNull()
     long_plan_term = F.exists(plan, lambda e: F.length(e["term"]) > SAVINGS_PLAN_TERM_LIMIT)
     long_text = _any(
-        [F.coalesce(F.length(F.col(c)) > n, F.lit(False)) for c, n in RATE_TEXT_LIMITS]
+        [F.coalesce(F.length(get(c)) > n, F.lit(False)) for c, n in RATE_TEXT_LIMITS]
         + [F.coalesce(long_plan_term, F.lit(False))]
     )
     return {"bad_number": bad_number, "bad_date": bad_date, "long_text": long_text}
 
 
+def item_is_bad(item: Column) -> Column:
+    """True when an item struct breaks any rate rule."""
+    checks = item_checks(lambda f: item[f])
+    return checks["bad_number"] | checks["bad_date"] | checks["long_text"]
+
+
 def checked_items(pages: DataFrame, items: DataFrame) -> DataFrame:
     """Items of status-200 pages with their run and per-item check flags."""
     checks = item_checks()
@@ -61,7 +74,11 @@ def checked_items(pages: DataFrame, items: DataFrame) -> DataFrame:
     return flagged.join(ok_pages, "page_id")
 
 
-def _typed(df: DataFrame) -> DataFrame:
+def typed_rates(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rate columns of flat item rows that carry their page's run_id.
+
+    ``extra`` names further columns to pass through unchanged (after the rate columns).
+    """
     plan = F.col("savings_plan")
     slot3, slot1 = F.get(plan, 0), F.get(plan, 1)
     return df.select(
@@ -95,6 +112,7 @@ def _typed(df: DataFrame) -> DataFrame:
         parse_decimal(slot1["unit_price"]).alias("savings_plan_unit_price_1y"),
         parse_decimal(slot1["retail_price"]).alias("savings_plan_retail_price_1y"),
         slot1["term"].alias("savings_plan_term_1y"),
+        *extra,
     )
 
 
@@ -111,7 +129,7 @@ def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
         ~F.col("_page_rejected")
         & (F.col("_previous_item_no").isNull() | (F.col("_previous_item_no") != F.col("item_no")))
     )
-    return _typed(kept).select(*RATES_COLUMNS)
+    return typed_rates(kept).select(*RATES_COLUMNS)
 
 
 def rejected_price_pages(pages: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.operators import analysis, catalogue, crawl, pricing, rates as rate_ops, sku_tables, versions
+from pricebook.operators import analysis, catalogue, crawl, pricing, rates as rate_ops, sizes, sku_tables, versions
 from pricebook.plans import refresh
 from pricebook.plans.runs import complete_crawl_runs, finished_runs
 from pricebook.schemas import VIRTUAL_MACHINES
@@ -342,3 +342,20 @@ def ensure_tables(spark: SparkSession, data_dir: str, warehouse: str | None = No
 def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge every complete crawl into the stored current-rate table and return it."""
     return refresh.current_rates_upsert(spark, data_dir, warehouse)
+
+
+# -- VM size lineage and similarity -------------------------------------------------------------
+
+def parent_size_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top of each VM size's parent-size chain, with its depth."""
+    return sizes.parent_size_roots(virtual_machines(spark, data_dir))
+
+
+def similar_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three VM sizes nearest to each size in vCPUs, memory and GPUs."""
+    return sizes.similar_sizes(virtual_machines(spark, data_dir))
+
+
+def vm_size_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VM sizes grouped into shape clusters by k-means."""
+    return sizes.vm_size_clusters(virtual_machines(spark, data_dir))
