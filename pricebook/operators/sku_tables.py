@@ -4,7 +4,8 @@ Each resource type (virtual machines, disks, dedicated hosts, availability sets
 and snapshots) becomes one typed table.  A table is a single row-local
 projection of ``sku_records``: no shuffle, no Python.  The capability list of a
 record is parsed once, filtered down to the names the table reads and turned
-into a map; every capability column is then a lookup plus a strict cast.
+into a struct with one field per name; every capability column is then a
+field access plus a strict cast.
 
 A record that cannot be typed (its region list is not a list of at most one
 region, its capability list is not a JSON array, a capability it reads appears
@@ -88,8 +89,11 @@ def _capability_checks(spec: SkuTableSpec) -> tuple[Column, Column, Column, Colu
     if not spec.strict_capabilities:
         not_array = F.lit(False)
     bad_value = F.coalesce(F.exists(wanted, _bad_capability(spec)), F.lit(False))
-    capmap = F.when(~duplicate, F.map_from_entries(wanted))
-    return capmap, duplicate, not_array, bad_value
+    # One JSON round trip turns the read entries into a struct with a field per
+    # capability name: far cheaper than one map lookup per column.
+    fields = ",".join(f"`{n}`:string" for n in names) or "`_none`:string"
+    capstruct = F.when(~duplicate, F.from_json(F.to_json(F.map_from_entries(wanted)), f"struct<{fields}>"))
+    return capstruct, duplicate, not_array, bad_value
 
 
 def _location_columns(spec: SkuTableSpec) -> tuple[Column, Column]:
@@ -136,7 +140,7 @@ def typed_sku_records(records: DataFrame, spec: SkuTableSpec) -> DataFrame:
         reason.alias(REASON),
     )
     cap_cols = [
-        typed_value(null_sentinel(F.try_element_at(F.col("_caps"), F.lit(name))), kind).alias(_column_name(name))
+        typed_value(null_sentinel(F.col("_caps").getField(name)), kind).alias(_column_name(name))
         for name, kind in spec.capabilities
     ]
     return staged.select("*", *cap_cols)

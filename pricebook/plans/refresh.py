@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,12 +121,14 @@ def refresh_run(
     run_ids = spark.createDataFrame([(rid,)], "run_id bigint")
     version = wh.new_version(rid)
     built = build_tables(inputs, run_ids)
-    staged: dict[str, DataFrame] = {}
-    for t in (*SKU_TABLES, "rates"):
-        wh.stage_table(_with_id(_stamp(built[t], run_ts)), warehouse, version, t)
-        staged[t] = spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/{t}")
-    for t in QUARANTINE_TABLES:
-        wh.stage_table(_stamp(built[t], run_ts), warehouse, version, t)
+    # The typed tables and quarantines are independent: write them as concurrent
+    # Spark jobs, then price from the written tables (which cuts the lineage).
+    frames = {t: _with_id(_stamp(built[t], run_ts)) for t in (*SKU_TABLES, "rates")}
+    frames.update({t: _stamp(built[t], run_ts) for t in QUARANTINE_TABLES})
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        for done in [pool.submit(wh.stage_table, df, warehouse, version, t) for t, df in frames.items()]:
+            done.result()
+    staged = {t: spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/{t}") for t in ("virtual_machines", "rates")}
     priced = pricing.vm_pricing(run_ids, staged["virtual_machines"], staged["rates"])
     wh.stage_table(_stamp(priced, run_ts), warehouse, version, "vm_pricing")
     snapshot = spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/vm_pricing")
