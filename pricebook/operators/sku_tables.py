@@ -3,7 +3,7 @@
 Each resource type (virtual machines, disks, dedicated hosts, availability sets
 and snapshots) becomes one typed table.  A table is a single row-local
 projection of ``sku_records``: no shuffle, no Python.  The capability list of a
-record is parsed once, filtered down to the names the table reads and turned
+record is parsed once (see :func:`typed_sku_records`), filtered down to the names the table reads and turned
 into a struct with one field per name; every capability column is then a
 field access plus a strict cast.
 
@@ -74,15 +74,16 @@ def _bad_capability(spec: SkuTableSpec):
     return bad
 
 
-def _capability_checks(spec: SkuTableSpec) -> tuple[Column, Column, Column, Column]:
-    """(map of read capabilities, duplicate flag, not-an-array flag, bad-value flag) of a record.
+def _read_capabilities(spec: SkuTableSpec) -> Column:
+    """The record's capability entries whose names the table reads; NULL unless a JSON array."""
+    names = [n for n, _ in spec.capabilities]
+    return F.filter(parse_capabilities(F.col("capabilities")), lambda e: e["name"].isin(names))
 
-    Every check is one pass over the parsed list, so the list is parsed once per
-    check at most and never once per capability column.
-    """
-    caps_text = F.col("capabilities")
+
+def _capability_checks(spec: SkuTableSpec, wanted: Column) -> tuple[Column, Column, Column, Column]:
+    """(struct of read capabilities, duplicate flag, not-an-array flag, bad-value flag) of a record."""
     names = [n for n, _ in spec.capabilities]
-    wanted = F.filter(parse_capabilities(caps_text), lambda e: e["name"].isin(names))
+    caps_text = F.col("capabilities")
     distinct_names = F.array_distinct(F.transform(wanted, lambda e: e["name"]))
     duplicate = F.coalesce(F.size(wanted) != F.size(distinct_names), F.lit(False))
     not_array = caps_text.isNotNull() & ~is_json_array(caps_text)
@@ -107,21 +108,33 @@ def _location_columns(spec: SkuTableSpec) -> tuple[Column, Column]:
     return null_sentinel(loc), F.lit(False)
 
 
+def _reason(spec: SkuTableSpec, wanted: Column) -> Column:
+    """The first quarantine reason that applies to a record of ``spec``'s type, else NULL."""
+    _, duplicate, not_array, bad_value = _capability_checks(spec, wanted)
+    _, bad_locations = _location_columns(spec)
+    return (
+        F.when(bad_locations, F.lit("locations"))
+        .when(not_array, F.lit("capabilities_not_array"))
+        .when(duplicate, F.lit("duplicate_capability"))
+        .when(bad_value, F.lit("bad_value"))
+    )
+
+
 def typed_sku_records(records: DataFrame, spec: SkuTableSpec) -> DataFrame:
     """All records of ``spec``'s resource type, typed, with a quarantine reason column.
 
     ``quarantine_reason`` is NULL for loadable records.  The result keeps the
     source row count; callers split it into the table and its quarantine.
     """
-    recs = records.where(F.col("resource_type") == spec.resource_type)
-    capmap, duplicate, not_array, bad_value = _capability_checks(spec)
-    locations, bad_locations = _location_columns(spec)
-    reason = (
-        F.when(bad_locations, F.lit("locations"))
-        .when(not_array, F.lit("capabilities_not_array"))
-        .when(duplicate, F.lit("duplicate_capability"))
-        .when(bad_value, F.lit("bad_value"))
+    # The capability list is parsed inside a one-element explode: a filter on the
+    # quarantine reason can then not be pushed below the parse, so each record's
+    # JSON is parsed once instead of once in the filter and again in the projection.
+    recs = records.where(F.col("resource_type") == spec.resource_type).select(
+        "*", F.explode(F.array(_read_capabilities(spec))).alias("_wanted")
     )
+    capmap, _, _, _ = _capability_checks(spec, F.col("_wanted"))
+    locations, _ = _location_columns(spec)
+    reason = _reason(spec, F.col("_wanted"))
     staged = recs.select(
         "run_id",
         "subscription_id",
@@ -207,18 +220,23 @@ def sku_quarantine(records: DataFrame) -> DataFrame:
     """SKU records the typed tables cannot load, with the first reason that applies.
 
     One row per rejected source row (repeats kept): run_id, resource_type, the
-    source name and locations text, and the reason.
+    source name and locations text, and the reason.  One pass over the records:
+    each record is judged by the rules of its own resource type.
     """
-    parts = []
-    for table in QUARANTINED_TABLES:
-        typed = typed_sku_records(records, SKU_SPECS[table])
-        parts.append(
-            typed.where(F.col(REASON).isNotNull()).select(
-                "run_id",
-                F.col("_source_resource_type").alias("resource_type"),
-                F.col("_source_name").alias("name"),
-                F.col("_source_locations").alias("locations"),
-                F.col(REASON).alias("reason"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    specs = [SKU_SPECS[t] for t in QUARANTINED_TABLES]
+    rtype = F.col("resource_type")
+
+    def by_type(make) -> Column:
+        out = None
+        for spec in specs:
+            out = (F.when if out is None else out.when)(rtype == spec.resource_type, make(spec))
+        return out
+
+    judged = records.where(rtype.isin([s.resource_type for s in specs])).select(
+        "run_id", "resource_type", "name", "locations", "capabilities",
+        F.explode(F.array(by_type(_read_capabilities))).alias("_wanted"),
+    )
+    reason = by_type(lambda spec: _reason(spec, F.col("_wanted")))
+    return judged.select("run_id", "resource_type", "name", "locations", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

@@ -64,9 +64,16 @@ def _finished(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished_runs(src.refresh_runs(spark, data_dir))
 
 
+def _rates_of(spark: SparkSession, data_dir: str, run_ids: DataFrame) -> DataFrame:
+    """Rates of the given runs only: their pages are picked before items are shuffled."""
+    pages = src.price_pages(spark, data_dir).join(run_ids.select("run_id"), "run_id", "left_semi")
+    return rate_ops.rates(pages, src.price_items(spark, data_dir))
+
+
 def vm_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve hourly prices per VM size and region, for every finished run."""
-    return pricing.vm_pricing(_finished(spark, data_dir), virtual_machines(spark, data_dir), rates(spark, data_dir))
+    done = _finished(spark, data_dir)
+    return pricing.vm_pricing(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done))
 
 
 def sku_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,8 @@ def sku_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vm_rate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per VM group: joined rates, rates feeding a measure, and whether it is priced."""
-    return pricing.vm_rate_matches(_finished(spark, data_dir), virtual_machines(spark, data_dir), rates(spark, data_dir))
+    done = _finished(spark, data_dir)
+    return pricing.vm_rate_matches(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done))
 
 
 def cheapest_region_per_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +134,14 @@ def rate_offer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vms_without_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue VM sizes and regions no rate of the run matches."""
-    return analysis.vms_without_rates(_finished(spark, data_dir), virtual_machines(spark, data_dir), rates(spark, data_dir))
+    done = _finished(spark, data_dir)
+    return analysis.vms_without_rates(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done))
 
 
 def rates_without_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced VM sizes and regions the run's catalogue pull lacks."""
-    return analysis.rates_without_vms(_finished(spark, data_dir), virtual_machines(spark, data_dir), rates(spark, data_dir))
+    done = _finished(spark, data_dir)
+    return analysis.rates_without_vms(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done))
 
 
 def approx_distinct_meters(spark: SparkSession, data_dir: str) -> DataFrame:

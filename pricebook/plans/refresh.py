@@ -143,7 +143,8 @@ def pricing_snapshots(inputs: dict[str, DataFrame]) -> DataFrame:
     done = finished_runs(inputs["refresh_runs"])
     records = inputs["sku_records"]
     vms = sku_tables.virtual_machines(records)
-    rates = rate_ops.rates(inputs["price_pages"], inputs["price_items"])
+    pages = inputs["price_pages"].join(done.select("run_id"), "run_id", "left_semi")
+    rates = rate_ops.rates(pages, inputs["price_items"])
     priced = pricing.vm_pricing(done, vms, rates)
     stamped = priced.join(done.select("run_id", F.col("started_at").alias("run_timestamp")), "run_id")
     cols = schemas.column_names(schemas.VM_PRICING_HISTORY_SCHEMA)
