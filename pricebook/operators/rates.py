@@ -7,10 +7,11 @@ longer than its column's limit.  Accepted pages become one typed rates row per
 item position: an item repeated with the same ``page_id`` and ``item_no`` (a
 page delivered twice) counts once.
 
-Plan: the item checks are computed map-side, items are joined to their page
-(broadcast when the page table is small, otherwise co-partitioned on
-``page_id``) and a single window over ``page_id`` both spreads the page verdict
-and drops repeated positions, so the whole load costs one shuffle of items.
+Plan: items are hash-partitioned by ``page_id`` once; the item checks, the
+join to the page (broadcast when the page table is small, otherwise
+co-partitioned on ``page_id``) and a single window over ``page_id`` that both
+spreads the page verdict and drops repeated positions all reuse that
+partitioning, so the whole load costs one shuffle of items.
 """
 
 from __future__ import annotations
@@ -117,10 +118,15 @@ def typed_rates(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
-    """One typed rates row per item position of every accepted status-200 page."""
+    """One typed rates row per item position of every accepted status-200 page.
+
+    Items are hash-partitioned by page first; the checks, the page verdict and
+    the repeat filter then all run on that one partitioning (one shuffle), with
+    the check work spread over every partition.
+    """
     by_position = Window.partitionBy("page_id").orderBy("item_no")
     whole_page = by_position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = checked_items(pages, items).select(
+    judged = checked_items(pages, items.repartition("page_id")).select(
         "*",
         F.max("bad").over(whole_page).alias("_page_rejected"),
         F.lag("item_no").over(by_position).alias("_previous_item_no"),
