@@ -77,6 +77,16 @@ def vm_pricing(run_ids: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFram
     return join_vm_rates(groups, priced_keys)
 
 
+def compat_columns(pricing: DataFrame) -> DataFrame:
+    """The comparison with the original loader's columns: the GPU count stored as decimal
+    ``instance_storage`` in place of ``gpus``."""
+    cols = [
+        F.col("gpus").cast("decimal(24,10)").alias("instance_storage") if c == "gpus" else F.col(c)
+        for c in pricing.columns
+    ]
+    return pricing.select(*cols)
+
+
 def order_pricing(pricing: DataFrame) -> DataFrame:
     """Presentation order: location, then name, ascending in binary order."""
     return pricing.orderBy(F.col("location").asc_nulls_last(), F.col("name").asc_nulls_last())

@@ -24,10 +24,12 @@ from pricebook.functions.json import is_json_array, json_array_size, parse_capab
 from pricebook.functions.text import clean_restrictions, null_sentinel, typed_value
 from pricebook.schemas import (
     AVAILABILITY_SET_SPEC,
+    DISK_COMPAT_SPEC,
     DISK_SPEC,
     HOST_SPEC,
     SKU_SPECS,
     SNAPSHOT_SPEC,
+    VM_COMPAT_SPEC,
     VM_SPEC,
     SkuTableSpec,
 )
@@ -61,7 +63,7 @@ def _bad_capability(spec: SkuTableSpec):
     by_kind: dict[str, list[str]] = {}
     for name, kind in spec.capabilities:
         if kind != "string":
-            by_kind.setdefault(kind, []).append(name)
+            by_kind.setdefault(kind, []).append(spec.key_of(name))
 
     def bad(entry: Column) -> Column:
         value = null_sentinel(entry["value"])
@@ -74,15 +76,20 @@ def _bad_capability(spec: SkuTableSpec):
     return bad
 
 
+def _read_keys(spec: SkuTableSpec) -> list[str]:
+    """Distinct capability keys the table reads, in column order."""
+    return list(dict.fromkeys(spec.key_of(n) for n, _ in spec.capabilities))
+
+
 def _read_capabilities(spec: SkuTableSpec) -> Column:
     """The record's capability entries whose names the table reads; NULL unless a JSON array."""
-    names = [n for n, _ in spec.capabilities]
+    names = _read_keys(spec)
     return F.filter(parse_capabilities(F.col("capabilities")), lambda e: e["name"].isin(names))
 
 
 def _capability_checks(spec: SkuTableSpec, wanted: Column) -> tuple[Column, Column, Column, Column]:
     """(struct of read capabilities, duplicate flag, not-an-array flag, bad-value flag) of a record."""
-    names = [n for n, _ in spec.capabilities]
+    names = _read_keys(spec)
     caps_text = F.col("capabilities")
     distinct_names = F.array_distinct(F.transform(wanted, lambda e: e["name"]))
     duplicate = F.coalesce(F.size(wanted) != F.size(distinct_names), F.lit(False))
@@ -153,7 +160,7 @@ def typed_sku_records(records: DataFrame, spec: SkuTableSpec) -> DataFrame:
         reason.alias(REASON),
     )
     cap_cols = [
-        typed_value(null_sentinel(F.col("_caps").getField(name)), kind).alias(_column_name(name))
+        typed_value(null_sentinel(F.col("_caps").getField(spec.key_of(name))), kind).alias(_column_name(name))
         for name, kind in spec.capabilities
     ]
     return staged.select("*", *cap_cols)
@@ -188,14 +195,22 @@ def build_sku_table(records: DataFrame, spec: SkuTableSpec) -> DataFrame:
     return typed.where(F.col(REASON).isNull()).select(*output_columns(spec))
 
 
-def virtual_machines(records: DataFrame) -> DataFrame:
-    """Typed VM table: 38 named capabilities and the single region of each record."""
-    return build_sku_table(records, VM_SPEC)
+def virtual_machines(records: DataFrame, compat: bool = False) -> DataFrame:
+    """Typed VM table: 38 named capabilities and the single region of each record.
+
+    ``compat`` reads the network-interface count under the original loader's
+    misspelt key, so tables can be compared with ones it produced.
+    """
+    return build_sku_table(records, VM_COMPAT_SPEC if compat else VM_SPEC)
+
 
+def disks(records: DataFrame, compat: bool = False) -> DataFrame:
+    """Typed disk table: 31 IOPS, bandwidth, size and burst capabilities, bound by name.
 
-def disks(records: DataFrame) -> DataFrame:
-    """Typed disk table: 31 IOPS, bandwidth, size and burst capabilities, bound by name."""
-    return build_sku_table(records, DISK_SPEC)
+    ``compat`` reproduces the original loader's shifted bindings, where 16
+    columns hold a neighbouring capability.
+    """
+    return build_sku_table(records, DISK_COMPAT_SPEC if compat else DISK_SPEC)
 
 
 def hosts(records: DataFrame) -> DataFrame:

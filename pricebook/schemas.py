@@ -131,6 +131,11 @@ class SkuTableSpec:
     strict_capabilities: bool = True
     location_info_column: str = "locationinfo"
     raw_capabilities: bool = False
+    read_keys: tuple[tuple[str, str], ...] = ()
+
+    def key_of(self, capability: str) -> str:
+        """The capability key a column reads: its own name unless ``read_keys`` says otherwise."""
+        return dict(self.read_keys).get(capability, capability)
 
 
 VM_SPEC = SkuTableSpec("virtual_machines", VIRTUAL_MACHINES, VM_CAPABILITIES, location_mode="single")
@@ -147,6 +152,35 @@ SNAPSHOT_SPEC = SkuTableSpec("snapshots", SNAPSHOTS, (), raw_capabilities=True)
 
 SKU_SPECS = {s.table: s for s in (AVAILABILITY_SET_SPEC, SNAPSHOT_SPEC, DISK_SPEC, HOST_SPEC, VM_SPEC)}
 
+# Compatibility bindings: the keys the original loader read for some disk columns, whose
+# insert and select lists were out of step.  Column name, then the capability key it read,
+# in table column order; columns not listed read their own name.
+DISK_COMPAT_KEYS: tuple[tuple[str, str], ...] = (
+    ("MinIopsPerGiBReadOnly", "MaxIopsPerGiBReadOnly"),
+    ("MaxIOpsReadWrite", "MinIopsPerGiBReadOnly"),
+    ("MaxZonalFaultDomainCount", "MaxIOpsReadWrite"),
+    ("BurstCreditBucketSizeInIO", "MaxZonalFaultDomainCount"),
+    ("MaxBurstBandwidthMBps", "BurstCreditBucketSizeInIO"),
+    ("MaxSizeGiB", "MaxBurstBandwidthMBps"),
+    ("MaxIopsPerGiBReadWrite", "MaxSizeGiB"),
+    ("MinIopsReadOnly", "MaxIopsPerGiBReadWrite"),
+    ("MaxIOps", "MinIopsReadOnly"),
+    ("MinIOpsReadWrite", "MaxIOps"),
+    ("MinBandwidthMBps", "MinIOpsReadWrite"),
+    ("MaxBandwidthMBpsReadOnly", "MinBandwidthMBps"),
+    ("MinIopsPerGiBReadWrite", "MaxBandwidthMBpsReadOnly"),
+    ("MinIOSizeKiBps", "MinIopsPerGiBReadWrite"),
+    ("MinBandwidthMBpsReadOnly", "MinIOSizeKiBps"),
+    ("MaxValueOfMaxShares", "MinBandwidthMBpsReadOnly"),
+)
+# The original loader looked the VM network-interface count up under this spelling.
+VM_COMPAT_KEYS: tuple[tuple[str, str], ...] = (("MaxNetworkInterfaces", "MaxNetworkInterfaceS"),)
+
+DISK_COMPAT_SPEC = SkuTableSpec("disks", DISKS, DISK_CAPABILITIES, read_keys=DISK_COMPAT_KEYS)
+VM_COMPAT_SPEC = SkuTableSpec(
+    "virtual_machines", VIRTUAL_MACHINES, VM_CAPABILITIES, location_mode="single", read_keys=VM_COMPAT_KEYS
+)
+
 # Raw SKU record columns, as pulled from the catalogue (every value is text).
 SKU_RECORD_COLUMNS = (
     "run_id", "subscription_id", "resource_type", "name", "tier", "size", "family", "kind",

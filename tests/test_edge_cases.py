@@ -123,3 +123,15 @@ def test_sku_name_token_rules(spark):
     assert (by_name["Spot"]["od"], by_name["Spot"]["spot"]) == (True, True)
     assert (by_name["D2 v3 Low Priority"]["od"], by_name["D2 v3 Low Priority"]["spot"]) == (False, False)
     assert (by_name[None]["od"], by_name[None]["spot"]) == (False, False)
+
+
+def test_compat_bindings(spark):
+    caps = [("MaxSizeGiB", "100"), ("MaxBurstBandwidthMBps", "7"), ("MaxIopsPerGiBReadOnly", "3"), ("MinIopsPerGiBReadOnly", "1")]
+    df = skus_df(spark, [sku(1, "disk", resource_type="disks", capabilities=caps)])
+    by_name = sku_tables.disks(df).first()
+    shifted = sku_tables.disks(df, compat=True).first()
+    assert (by_name["maxsizegib"], by_name["miniopspergibreadonly"]) == (100, 1)
+    assert (shifted["maxsizegib"], shifted["miniopspergibreadonly"], shifted["maxiopspergibreadonly"]) == (7, 3, 3)
+    vm = skus_df(spark, [sku(1, "vm", capabilities=[("MaxNetworkInterfaces", "4"), ("MaxNetworkInterfaceS", "9")])])
+    assert sku_tables.virtual_machines(vm).first()["maxnetworkinterfaces"] == 4
+    assert sku_tables.virtual_machines(vm, compat=True).first()["maxnetworkinterfaces"] == 9
