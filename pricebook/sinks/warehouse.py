@@ -128,3 +128,12 @@ def ensure_tables(spark: SparkSession, warehouse: str, empty_tables: dict[str, D
     location[HISTORY] = history_path(warehouse)
     rows = [(t, t in created, location[t]) for t in [*empty_tables, HISTORY]]
     return spark.createDataFrame(rows, "table string, created boolean, location string")
+
+
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Full refresh of a database table: truncate it and insert the rows, keeping its definition.
+
+    Needs the database's JDBC driver on the classpath; rows are written in
+    parallel by the DataFrame's partitions.
+    """
+    df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties)
