@@ -78,7 +78,7 @@ def vm_pricing(run_ids: DataFrame, vms: DataFrame, rates: DataFrame) -> DataFram
 
 
 def compat_columns(pricing: DataFrame) -> DataFrame:
-    """The comparison with the original loader's columns: the GPU count stored as decimal
+    """The comparison with legacy columns: the GPU count stored as decimal
     ``instance_storage`` in place of ``gpus``."""
     cols = [
         F.col("gpus").cast("decimal(24,10)").alias("instance_storage") if c == "gpus" else F.col(c)

@@ -198,8 +198,8 @@ def build_sku_table(records: DataFrame, spec: SkuTableSpec) -> DataFrame:
 def virtual_machines(records: DataFrame, compat: bool = False) -> DataFrame:
     """Typed VM table: 38 named capabilities and the single region of each record.
 
-    ``compat`` reads the network-interface count under the original loader's
-    misspelt key, so tables can be compared with ones it produced.
+    ``compat`` reads the network-interface count under its legacy misspelt key,
+    so the table can be compared with legacy tables.
     """
     return build_sku_table(records, VM_COMPAT_SPEC if compat else VM_SPEC)
 
@@ -207,8 +207,8 @@ def virtual_machines(records: DataFrame, compat: bool = False) -> DataFrame:
 def disks(records: DataFrame, compat: bool = False) -> DataFrame:
     """Typed disk table: 31 IOPS, bandwidth, size and burst capabilities, bound by name.
 
-    ``compat`` reproduces the original loader's shifted bindings, where 16
-    columns hold a neighbouring capability.
+    ``compat`` reproduces the legacy shifted bindings, where 16 columns hold a
+    neighbouring capability, so the table can be compared with legacy tables.
     """
     return build_sku_table(records, DISK_COMPAT_SPEC if compat else DISK_SPEC)
 

@@ -374,15 +374,15 @@ def vm_size_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- compatibility views --------------------------------------------------------------------------
 
 def disks_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disk table with the original loader's shifted capability bindings, for side-by-side checks."""
+    """Disk table with the legacy shifted capability bindings, for side-by-side checks."""
     return sku_tables.disks(src.sku_records(spark, data_dir), compat=True)
 
 
 def virtual_machines_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """VM table reading the network-interface count under the original loader's key."""
+    """VM table reading the network-interface count under its legacy key."""
     return sku_tables.virtual_machines(src.sku_records(spark, data_dir), compat=True)
 
 
 def vm_pricing_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price comparison with the original loader's columns (GPU count as decimal instance_storage)."""
+    """Price comparison with the legacy columns (GPU count as decimal instance_storage)."""
     return pricing.compat_columns(vm_pricing(spark, data_dir))

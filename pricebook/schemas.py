@@ -152,8 +152,8 @@ SNAPSHOT_SPEC = SkuTableSpec("snapshots", SNAPSHOTS, (), raw_capabilities=True)
 
 SKU_SPECS = {s.table: s for s in (AVAILABILITY_SET_SPEC, SNAPSHOT_SPEC, DISK_SPEC, HOST_SPEC, VM_SPEC)}
 
-# Compatibility bindings: the keys the original loader read for some disk columns, whose
-# insert and select lists were out of step.  Column name, then the capability key it read,
+# Legacy bindings, for comparing with tables loaded before columns were bound by name: the
+# keys 16 disk columns were filled from.  Column name, then the capability key it reads,
 # in table column order; columns not listed read their own name.
 DISK_COMPAT_KEYS: tuple[tuple[str, str], ...] = (
     ("MinIopsPerGiBReadOnly", "MaxIopsPerGiBReadOnly"),
@@ -173,7 +173,7 @@ DISK_COMPAT_KEYS: tuple[tuple[str, str], ...] = (
     ("MinBandwidthMBpsReadOnly", "MinIOSizeKiBps"),
     ("MaxValueOfMaxShares", "MinBandwidthMBpsReadOnly"),
 )
-# The original loader looked the VM network-interface count up under this spelling.
+# Legacy tables read the VM network-interface count under this spelling.
 VM_COMPAT_KEYS: tuple[tuple[str, str], ...] = (("MaxNetworkInterfaces", "MaxNetworkInterfaceS"),)
 
 DISK_COMPAT_SPEC = SkuTableSpec("disks", DISKS, DISK_CAPABILITIES, read_keys=DISK_COMPAT_KEYS)
