@@ -7,18 +7,18 @@ longer than its column's limit.  Accepted pages become one typed rates row per
 item position: an item repeated with the same ``page_id`` and ``item_no`` (a
 page delivered twice) counts once.
 
-Plan: items are hash-partitioned by ``page_id`` once; the item checks, the
-join to the page (broadcast when the page table is small, otherwise
-co-partitioned on ``page_id``) and a single window over ``page_id`` that both
-spreads the page verdict and drops repeated positions all reuse that
-partitioning, so the whole load costs one shuffle of items.
+Plan: repeated positions collapse in a partial aggregate on (page, position)
+before any item is shuffled, the page verdicts are a partial aggregate per
+page, and accepted positions are joined to their page.  Nothing gathers a
+whole page, so a page (or a group of copies) holding a large share of all
+items never lands in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.text import is_bad_decimal, leading_date, midnight_of, parse_decimal
@@ -117,25 +117,33 @@ def typed_rates(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def page_verdicts(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per status-200 page: its run and whether any of its items breaks a rule.
+
+    A partial (map-side) aggregate, so even a page holding a large share of all
+    items ships one row per task.  Pages without items are never rejected.
+    """
+    checks = item_checks()
+    bad = checks["bad_number"] | checks["bad_date"] | checks["long_text"]
+    per_page = items.groupBy("page_id").agg(F.max(bad).alias("_rejected"))
+    ok_pages = pages.where(F.col("status") == 200).select("page_id", "run_id")
+    return ok_pages.join(per_page, "page_id", "left").select(
+        "page_id", "run_id", F.coalesce(F.col("_rejected"), F.lit(False)).alias("_rejected")
+    )
+
+
 def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
     """One typed rates row per item position of every accepted status-200 page.
 
-    Items are hash-partitioned by page first; the checks, the page verdict and
-    the repeat filter then all run on that one partitioning (one shuffle), with
-    the check work spread over every partition.
+    Repeated positions are dropped with a partial aggregate on (page, position),
+    so copies collapse before they are shuffled; each page's verdict comes from
+    a small per-page aggregate and is joined back (broadcast when the page table
+    is small, otherwise a shuffle join that adaptive execution splits if one
+    page is very large).  No step ever gathers a whole page into one group.
     """
-    by_position = Window.partitionBy("page_id").orderBy("item_no")
-    whole_page = by_position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = checked_items(pages, items.repartition("page_id")).select(
-        "*",
-        F.max("bad").over(whole_page).alias("_page_rejected"),
-        F.lag("item_no").over(by_position).alias("_previous_item_no"),
-    )
-    kept = judged.where(
-        ~F.col("_page_rejected")
-        & (F.col("_previous_item_no").isNull() | (F.col("_previous_item_no") != F.col("item_no")))
-    )
-    return typed_rates(kept).select(*RATES_COLUMNS)
+    positions = items.dropDuplicates(["page_id", "item_no"])
+    accepted = page_verdicts(pages, items).where(~F.col("_rejected")).select("page_id", "run_id")
+    return typed_rates(positions.join(accepted, "page_id")).select(*RATES_COLUMNS)
 
 
 def rejected_price_pages(pages: DataFrame, items: DataFrame) -> DataFrame:
