@@ -139,11 +139,15 @@ def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
     so copies collapse before they are shuffled; each page's verdict comes from
     a small per-page aggregate and is joined back (broadcast when the page table
     is small, otherwise a shuffle join that adaptive execution splits if one
-    page is very large).  No step ever gathers a whole page into one group.
+    page is very large).  Items are first restricted to the given status-200
+    pages, so loading one run reads only that run's items past the scan.  No
+    step ever gathers a whole page into one group.
     """
-    positions = items.dropDuplicates(["page_id", "item_no"])
-    accepted = page_verdicts(pages, items).where(~F.col("_rejected")).select("page_id", "run_id")
-    return typed_rates(positions.join(accepted, "page_id")).select(*RATES_COLUMNS)
+    ok_pages = pages.where(F.col("status") == 200).select("page_id", "run_id")
+    on_ok_pages = items.join(ok_pages.select("page_id"), "page_id", "left_semi")
+    positions = on_ok_pages.dropDuplicates(["page_id", "item_no"])
+    accepted = page_verdicts(ok_pages.withColumn("status", F.lit(200)), on_ok_pages).where(~F.col("_rejected"))
+    return typed_rates(positions.join(accepted.select("page_id", "run_id"), "page_id")).select(*RATES_COLUMNS)
 
 
 def rejected_price_pages(pages: DataFrame, items: DataFrame) -> DataFrame:
