@@ -82,7 +82,11 @@ def capability_catalog(records: DataFrame) -> DataFrame:
         F.col("entry.name").alias("capability_name"),
         F.col("entry.value").alias("value"),
         (F.array_position("names", F.col("entry.name")) == F.col("pos") + 1).alias("first"),
-        (F.size(F.filter("names", lambda n: n == F.col("entry.name"))) > 1).alias("repeated"),
+        # The name repeats when its first and last positions differ (last found on the reversed list).
+        (
+            F.array_position("names", F.col("entry.name")) + F.array_position(F.reverse("names"), F.col("entry.name"))
+            != F.size("names") + 1
+        ).alias("repeated"),
     ).where(F.col("capability_name").isNotNull())
     return flagged.groupBy("resource_type", "capability_name").agg(
         F.count_if("first").alias("records"),
