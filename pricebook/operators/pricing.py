@@ -23,12 +23,6 @@ from pricebook.schemas import MEASURES, PRICING_GROUP
 RATE_KEY = ("run_id", "arm_sku_name", "arm_region_name")
 
 
-def rate_measures(rates: DataFrame) -> DataFrame:
-    """Per rates row: the rate key and each measure's candidate value."""
-    values = measure_values()
-    return rates.select(*RATE_KEY, *[values[m].alias(m) for m in MEASURES])
-
-
 def price_pivot(rates: DataFrame, keys: tuple[str, ...] = RATE_KEY, count_rates: bool = False) -> DataFrame:
     """Twelve conditional maxima per group of rates (partial, then final aggregate)."""
     values = measure_values()

@@ -103,7 +103,6 @@ def _distance(a: str, b: str) -> F.Column:
 
 def similar_sizes(vms: DataFrame, k: int = 3) -> DataFrame:
     """For each size, its k nearest other sizes by Euclidean distance; ties by neighbor name."""
-    spark = vms.sparkSession
     points = size_points(vms)
     # Merge identical specs: each distinct point keeps its k + 1 smallest names, enough for any member.
     by_name = Window.partitionBy("x", "y", "z").orderBy("name")

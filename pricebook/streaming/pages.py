@@ -183,7 +183,8 @@ def start_vm_pricing(
     """Keep the VM price comparison up to date as pages land.
 
     ``vm_groups`` is the static frame of distinct pricing groups of the runs to
-    price.  Each landed rate joins its run's groups (a stream-static join) and
+    price; pass a stored table (it is read again by every micro-batch).  Each
+    landed rate joins its run's groups (a stream-static join) and
     the twelve maxima are kept as streaming state per group; a repeated page
     changes nothing because every measure is a maximum.
     """
