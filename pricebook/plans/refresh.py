@@ -138,9 +138,11 @@ def refresh_run(
     return history.where(F.col("run_id") == rid)
 
 
-def pricing_snapshots(inputs: dict[str, DataFrame]) -> DataFrame:
-    """vm_pricing rows of every finished run, each stamped with its run's start."""
+def pricing_snapshots(inputs: dict[str, DataFrame], runs: DataFrame | None = None) -> DataFrame:
+    """vm_pricing rows of every finished run (or of ``runs`` among them), stamped with the run's start."""
     done = finished_runs(inputs["refresh_runs"])
+    if runs is not None:
+        done = done.join(runs.select("run_id"), "run_id", "left_semi")
     records = inputs["sku_records"]
     vms = sku_tables.virtual_machines(records)
     pages = inputs["price_pages"].join(done.select("run_id"), "run_id", "left_semi")
@@ -152,10 +154,11 @@ def pricing_snapshots(inputs: dict[str, DataFrame]) -> DataFrame:
 
 
 def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Snapshot every finished run into the stored history and return the whole history.
+    """Append a snapshot for every finished run not yet in the stored history; return the history.
 
-    Each run's snapshot lands in its own partition, so processing the runs again
-    replaces their snapshots instead of adding copies.
+    Each run's snapshot lands in its own partition.  Runs already stored are
+    left as they are (earlier snapshots are never rewritten); to redo one run,
+    refresh it with :func:`refresh_run`, which replaces that run's partition.
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
     inputs = {
@@ -164,7 +167,10 @@ def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None
         "price_pages": src.price_pages(spark, data_dir),
         "price_items": src.price_items(spark, data_dir),
     }
-    wh.write_snapshots(pricing_snapshots(inputs), warehouse)
+    stored = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA).select("run_id").distinct()
+    missing = finished_runs(inputs["refresh_runs"]).join(stored, "run_id", "left_anti").select("run_id")
+    if missing.limit(1).count() > 0:
+        wh.write_snapshots(pricing_snapshots(inputs, missing), warehouse)
     return wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
 
 

@@ -51,3 +51,13 @@ def test_current_rates_merge_is_idempotent(spark, sf001, scratch):
     b = jobs.current_rates_upsert(spark, sf001, warehouse=scratch)
     assert sorted(map(tuple, b.collect()), key=str) == rows_a
     assert a.select("meter_id").distinct().count() == a.count()
+
+
+def test_history_appends_only_missing_runs(spark, sf001, scratch):
+    import os
+
+    jobs.vm_pricing_history(spark, sf001, warehouse=scratch).count()
+    parts = sorted(p for p in os.listdir(f"{scratch}/vm_pricing_history") if p.startswith("run_id="))
+    stamps = {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts}
+    jobs.vm_pricing_history(spark, sf001, warehouse=scratch).count()
+    assert {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts} == stamps
