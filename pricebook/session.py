@@ -9,15 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins (broadcast when a
-# side is small, split skewed partitions) and coalesces small shuffle partitions
-# to an advisory size instead of keeping many tiny ones.  On a large cluster set
-# spark.sql.shuffle.partitions high (a few times the total cores) and let
-# coalescing bring each partition to the advisory size.
+# side is small, split skewed partitions) and coalesces small shuffle partitions.
+# Coalescing keeps parallelism first (Spark's default): several stages parse JSON
+# after a shuffle and are CPU-bound on few bytes, so packing them into a few
+# large partitions would serialise them.  On a large cluster set
+# spark.sql.shuffle.partitions to a few times the total cores.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
