@@ -88,3 +88,15 @@ def test_both_date_styles_parse_to_the_same_day(spark, days):
         parse_date(F.col("iso")).alias("a"), parse_date(F.col("us")).alias("b")
     ).collect()
     assert [(r["a"], r["b"]) for r in rows] == [(d, d) for d in days]
+
+
+def test_every_record_is_loaded_or_quarantined(spark, odd):
+    from pricebook.operators import sku_tables
+    from pricebook.schemas import SKU_SPECS
+
+    records = src.sku_records(spark, odd)
+    quarantined = {r["resource_type"]: r["n"] for r in sku_tables.sku_quarantine(records).groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for table, spec in SKU_SPECS.items():
+        source = records.where(F.col("resource_type") == spec.resource_type).count()
+        loaded = sku_tables.build_sku_table(records, spec).count()
+        assert loaded + quarantined.get(spec.resource_type, 0) == source, table
