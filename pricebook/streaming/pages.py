@@ -72,9 +72,15 @@ def start_rates_stream(
     """Append typed rates of accepted pages to ``target``; rejected pages go to ``quarantine``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pages, items = split_pages(batch)
-        rate_ops.rates(pages, items).write.mode("overwrite").parquet(_batch_path(target, batch_id))
-        rate_ops.rejected_price_pages(pages, items).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        # Two outputs come from one micro-batch: keep it for both instead of reading its files twice.
+        batch.persist()
+        try:
+            pages, items = split_pages(batch)
+            rate_ops.rates(pages, items).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            rejected = rate_ops.rejected_price_pages(pages, items)
+            rejected.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = landed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
