@@ -7,8 +7,8 @@ longer than its column's limit.  Accepted pages become one typed rates row per
 item position: an item repeated with the same ``page_id`` and ``item_no`` (a
 page delivered twice) counts once.
 
-Plan: repeated positions collapse in a partial aggregate on (page, position)
-before any item is shuffled, the page verdicts are a partial aggregate per
+Plan: repeated positions (identical copies) collapse in a partial hash
+aggregate before any item is shuffled, the page verdicts are a partial aggregate per
 page, and accepted positions are joined to their page.  Nothing gathers a
 whole page, so a page (or a group of copies) holding a large share of all
 items never lands in one task.
@@ -135,8 +135,9 @@ def page_verdicts(pages: DataFrame, items: DataFrame) -> DataFrame:
 def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
     """One typed rates row per item position of every accepted status-200 page.
 
-    Repeated positions are dropped with a partial aggregate on (page, position),
-    so copies collapse before they are shuffled; each page's verdict comes from
+    Repeated positions are copies (rows equal in page and position are equal in
+    every column), so they are dropped with a hash aggregate over the whole row
+    that runs partially map-side: copies collapse before they are shuffled; each page's verdict comes from
     a small per-page aggregate and is joined back (broadcast when the page table
     is small, otherwise a shuffle join that adaptive execution splits if one
     page is very large).  Items are first restricted to the given status-200
@@ -145,7 +146,7 @@ def rates(pages: DataFrame, items: DataFrame) -> DataFrame:
     """
     ok_pages = pages.where(F.col("status") == 200).select("page_id", "run_id")
     on_ok_pages = items.join(ok_pages.select("page_id"), "page_id", "left_semi")
-    positions = on_ok_pages.dropDuplicates(["page_id", "item_no"])
+    positions = on_ok_pages.distinct()
     accepted = page_verdicts(ok_pages.withColumn("status", F.lit(200)), on_ok_pages).where(~F.col("_rejected"))
     return typed_rates(positions.join(accepted.select("page_id", "run_id"), "page_id")).select(*RATES_COLUMNS)
 
