@@ -25,9 +25,15 @@ def test_sku_builders_do_not_shuffle(spark, sf0001, name):
     assert "Exchange" not in _plan(getattr(jobs, name)(spark, sf0001))
 
 
-def test_scan_prunes_columns(spark, sf0001):
+def test_sku_scan_is_pruned_and_filtered(spark, sf0001):
+    """The price comparison reads five SKU columns, with the resource type pushed into the scan."""
     plan = _plan(jobs.vm_pricing(spark, sf0001))
-    assert "tier_minimum_units" not in plan.split("ReadSchema")[1] if "ReadSchema" in plan else True
+    sku_scans = [part for part in plan.split("FileScan parquet")[1:] if "resource_type" in part.split("]")[0]]
+    assert len(sku_scans) == 1
+    columns = sku_scans[0].split("]")[0]
+    for unused in ("tier", "family", "api_versions", "restrictions", "location_info"):
+        assert unused not in columns
+    assert "EqualTo(resource_type,virtualMachines)" in sku_scans[0]
 
 
 def test_capabilities_parsed_a_bounded_number_of_times(spark, sf0001):

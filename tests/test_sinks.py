@@ -61,3 +61,23 @@ def test_history_appends_only_missing_runs(spark, sf001, scratch):
     stamps = {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts}
     jobs.vm_pricing_history(spark, sf001, warehouse=scratch).count()
     assert {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts} == stamps
+
+
+def test_failed_refresh_keeps_previous_tables(spark, sf001, scratch, monkeypatch):
+    import pytest
+
+    jobs.refresh_run(spark, sf001, warehouse=scratch).count()
+    before = wh.current_version(spark, scratch)
+    rows_before = wh.read_current(spark, scratch, "vm_pricing").count()
+    real_stage = wh.stage_table
+
+    def failing_stage(df, warehouse, version, table):
+        if table == "rates":
+            raise RuntimeError("storage unavailable")  # made up for the test: a write that fails midway
+        return real_stage(df, warehouse, version, table)
+
+    monkeypatch.setattr(wh, "stage_table", failing_stage)
+    with pytest.raises(RuntimeError):
+        jobs.refresh_run(spark, sf001, warehouse=scratch)
+    assert wh.current_version(spark, scratch) == before
+    assert wh.read_current(spark, scratch, "vm_pricing").count() == rows_before
