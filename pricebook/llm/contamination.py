@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.tables import read_table, stored
+from pricebook.llm.tables import read_table, sized, stored
 from pricebook.llm.words import ALPHANUMERIC, chunks, hash_words
 
 BLOCK_WORDS = 200_000  # benchmark words looked up at once; more items take further passes
@@ -201,6 +201,12 @@ def contamination(documents: DataFrame, items: DataFrame, width: int = 13, share
     )
 
 
+def drop_contaminated(documents: DataFrame, items: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:
+    """``documents`` without the contaminated ones; all columns stay."""
+    found = contamination(documents, items, width, share).where("contaminated").select("doc_id").distinct()
+    return documents.join(sized(found, "contaminated"), "doc_id", "left_anti")
+
+
 def contaminated_documents(spark, folder: str) -> DataFrame:
     """Overlap of all ``documents`` with all ``benchmark`` items, the items as count and digest."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

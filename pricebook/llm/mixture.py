@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.tables import read_table, stored
+from pricebook.llm.tables import read_table, sized, stored
 
 SALTS = 64  # draws tried per source
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,10 +76,13 @@ def mixture_copies(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """The mix itself: every document as many times as ``mixture_copies`` says, all columns kept."""
-    copies = mixture_copies(documents, weights, max_repeats, seed).select("doc_id", "copies").where("copies > 0").distinct()
-    again = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return documents.join(copies, "doc_id").select(*(documents[c] for c in documents.columns), again.alias("_copy")).drop("_copy")
+    """The mix itself: every document as many times as ``mixture_copies`` says, all columns kept.
+
+    Rows with a null id go.
+    """
+    copies = mixture_copies(documents, weights, max_repeats, seed).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")).distinct()
+    again = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
+    return documents.join(sized(copies, "copies"), "doc_id").select(*documents.columns, again).drop("_copy")
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:

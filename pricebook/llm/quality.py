@@ -152,6 +152,17 @@ def rate_documents(documents: DataFrame, model: OrdinalModel, accept: float = 0.
     return documents.select("doc_id", "text").mapInArrow(_rate(model, accept), "doc_id long, expected_grade double, top_probability double, accepted boolean")
 
 
+def keep_accepted(documents: DataFrame, model: OrdinalModel, accept: float = 0.5) -> DataFrame:
+    """``documents`` whose probability of the highest grade is at least ``accept``; all columns stay."""
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(model.tails(batch.column(place))[:, -1] >= accept))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_grades(labels: DataFrame) -> DataFrame:
     """Grades from the two yes-or-no labels: 0 toxic, 1 harmless but poor, 2 good."""
     return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))

@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.tables import connected_components, read_table, stored
+from pricebook.llm.tables import connected_components, read_table, sized, stored
 from pricebook.llm.words import BLANK_SEPARATED, chunks, hash_words, mix64, window_hashes
 
 MAX_MATCHES = 4  # longest prefix extension, and so the most matches asked for
 PARTS = 4  # parts of the hash range; a document offers whole parts until its longest prefix fits
-BROADCAST_IDS = 2_000_000  # ids sent to every executor at most (16 MB); beyond, a shuffle join
 
 _SETS = "doc_id long, n int, key_a long, key_b long, offered array<int>"
 _SHINGLES = "doc_id long, shingles array<long>"
@@ -108,13 +107,6 @@ def _offer(size: int, percent: int):
     return offer
 
 
-def _only(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose doc_id is in ``ids``; the ids are broadcast if they are few."""
-    ids = stored(ids, "ids")
-    few = ids.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
-
-
 def _prefixes(offers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(token, doc_id, n, pos, need, k)``: shingles of every document's longest useful prefix.
 
@@ -181,7 +173,7 @@ def _compare(size: int, percent: int):
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     pairs = stored(pairs, "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(_only(documents.select("doc_id", "text"), involved), "texts")
+    texts = stored(documents.join(sized(involved, "involved"), "doc_id", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -205,7 +197,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     reps = copies.select(F.col("rep").alias("doc_id"), "n", "offered")
 
     offers = documents.mapInArrow(_offer(size, percent), _SHINGLES)
-    prefixes = stored(_prefixes(_only(offers, reps.select("doc_id")), reps, percent), "prefixes")
+    prefixes = stored(_prefixes(offers.join(sized(reps.select("doc_id"), "reps"), "doc_id", "left_semi"), reps, percent), "prefixes")
 
     # One centre per document: among the hubs of its shingles, the one it meets most often.
     hubs = prefixes.groupBy("token").agg(F.min(F.struct("pos", "doc_id", "n")).alias("hub"))
@@ -241,6 +233,15 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     return out.union(alone).groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
 
 
+def drop_similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with the one of smallest id of each group of similar ones; all columns stay.
+
+    Of rows that share a kept id all stay, and rows with a null id go.
+    """
+    groups = similar_groups(documents, size, percent).where("doc_id = component_id").select("doc_id")
+    return documents.join(sized(groups, "first-of-group"), "doc_id", "left_semi")
+
+
 def similar_document_groups(spark, folder: str) -> DataFrame:
     """Groups of ``documents`` whose sets of four-word shingles are at least 85% alike."""
     return similar_groups(read_table(spark, folder, "documents"), size=4, percent=85)

@@ -20,6 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BROADCAST_ROWS = 2_000_000  # rows of an id or two each that are sent to every executor at most
+
+
+def sized(df: DataFrame, name: str, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` stored, and marked for a broadcast join if it is known to be short; else joins shuffle."""
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
