@@ -6,9 +6,10 @@ share at least ``k``.  Each document picks its ``k`` by estimated cost: a longer
 documents, but more matches are asked for before a pair is compared in full.
 
 What keeps groups of thousands of near copies affordable is that only connected groups are asked
-for.  Equal sets are collapsed first.  Then each document is compared with one likely centre of its
-surroundings, and afterwards only pairs that are not yet connected are looked for.  No link between
-different groups is lost, and no group is expanded into all its pairs.
+for.  Equal sets are collapsed first.  Then each document is compared with a likely centre of its
+surroundings; documents around one centre are told apart by their short differences from it, block by
+block.  Afterwards only pairs that are not yet connected are looked for.  No link between different
+groups is lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.llm.blocks import block_pairs, pairs_in_stripes, smallest_reachable
 from pricebook.llm.tables import connected_components, read_table, sized, stored
 from pricebook.llm.words import BLANK_SEPARATED, chunks, hash_words, mix64, window_hashes
 
@@ -107,6 +109,35 @@ def _offer(size: int, percent: int):
     return offer
 
 
+def _place(percent: int):
+    """Put each document's shared shingles in the global order and keep those within its longest prefix."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["token", "doc_id", "n", "pos", "need", "k"]
+        for batch in batches:
+            rows = []
+            sizes, offered = (batch.column(c).to_pylist() for c in ("n", "offered"))
+            columns = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "tokens", "dfs"))
+            for n, counts, doc, tokens, dfs in zip(sizes, offered, *columns):
+                tokens, first = np.unique(tokens.astype(np.int64).view(np.uint64), return_index=True)
+                dfs, part = dfs[first], (tokens >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64)
+                order = np.lexsort((tokens, dfs, part))
+                tokens, dfs, part = tokens[order], dfs[order], part[order]
+                # Ahead of a shingle: what earlier parts offer, then its part's unshared ones, then shared ones in order.
+                alone = np.array(counts) - np.bincount(part, minlength=PARTS)
+                pos = np.arange(len(tokens)) + np.cumsum(alone)[part]
+                base = n - int(_required(n, percent))
+                # Meetings through the prefix for k matches, over k squared: how many pairs are likely to be compared.
+                cost = [dfs[pos < base + k].sum() / k**2 for k in range(1, MAX_MATCHES + 1)]
+                keep = np.flatnonzero(pos < base + MAX_MATCHES)
+                one = np.ones(len(keep), np.int64)
+                rows.append((tokens[keep].view(np.int64), doc * one, n * one, pos[keep], np.maximum(1, pos[keep] - base + 1), (1 + int(np.argmin(cost))) * one))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64() if i < 2 else pa.int32()) for i, c in enumerate(zip(*rows))], names)
+
+    return place
+
+
 def _prefixes(offers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(token, doc_id, n, pos, need, k)``: shingles of every document's longest useful prefix.
 
@@ -116,28 +147,9 @@ def _prefixes(offers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     tokens = offers.select("doc_id", F.explode("shingles").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    met = tokens.join(shared, "token").select(
-        "doc_id", F.struct(F.shiftrightunsigned("token", 64 - PARTS.bit_length() + 1).alias("part"), "df", "token").alias("s")
-    )
-    ordered = met.groupBy("doc_id").agg(F.array_sort(F.collect_set("s")).alias("s")).join(sets, "doc_id")
-    # Places: what earlier parts offer, then this part's unshared shingles, then its shared ones in order.
-    alone = F.transform("offered", lambda c, p: c - F.size(F.filter("s", lambda x: x["part"] == p)))
-    ahead = F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda p: F.aggregate(F.slice("alone", 1, p), F.lit(0), lambda a, c: a + c))
-    placed = (
-        ordered.withColumn("alone", alone)
-        .withColumn("ahead", ahead)
-        .withColumn("base", (F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-9)).cast("int"))
-        .withColumn("s", F.transform("s", lambda x, i: F.struct(x["token"].alias("token"), x["df"].alias("df"), (i + F.get("ahead", x["part"].cast("int"))).alias("pos"))))
-        .withColumn("s", F.filter("s", lambda x: x["pos"] < F.col("base") + MAX_MATCHES))
-    )
-    # Meetings through the prefix for k matches, over k: how many pairs are likely to be compared.
-    def cost(k: int) -> Column:
-        met = F.aggregate(F.filter("s", lambda x: x["pos"] < F.col("base") + k), F.lit(0.0), lambda a, x: a + x["df"])
-        return F.named_struct(F.lit("cost"), met / float(k * k), F.lit("k"), F.lit(k))
-
-    return placed.select("doc_id", "n", "base", F.array_min(F.array(*map(cost, range(1, MAX_MATCHES + 1))))["k"].alias("k"), F.explode("s").alias("s")).select(
-        F.col("s.token").alias("token"), "doc_id", "n", F.col("s.pos").alias("pos"), F.greatest(F.lit(1), F.col("s.pos") - F.col("base") + 1).alias("need"), "k"
-    )
+    met = tokens.join(shared, "token").groupBy("doc_id").agg(F.collect_list(F.struct("token", "df")).alias("s"))
+    met = met.join(sets, "doc_id").select("doc_id", "n", "offered", F.col("s.token").alias("tokens"), F.col("s.df").alias("dfs"))
+    return met.mapInArrow(_place(percent), "token long, doc_id long, n int, pos int, need int, k int")
 
 
 def _possible(k: Column, percent: int) -> Column:
@@ -152,32 +164,77 @@ def _possible(k: Column, percent: int) -> Column:
 
 
 def _compare(size: int, percent: int):
-    """Keep the pairs whose whole sets are similar enough."""
+    """Compare whole sets: are they similar enough, and unless they are far apart, in which shingles do they differ?"""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                a, fa = shingle_sets(part.column("text_a"), size)
-                b, fb = shingle_sets(part.column("text_b"), size)
+                (a, fa), (b, fb) = (shingle_sets(part.column(c), size) for c in ("text_a", "text_b"))
+                similar, n, apart = [], np.diff(fa), []
                 for i in range(part.num_rows):
                     x, y = a[fa[i] : fa[i + 1]], b[fb[i] : fb[i + 1]]
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    keep[at + i] = 100 * common >= percent * (len(x) + len(y) - common) and common > 0
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+                    differ = np.setxor1d(x, y, assume_unique=True)
+                    common = (len(x) + len(y) - len(differ)) // 2
+                    similar.append(_alike(common, len(x) + len(y), percent) and common > 0)
+                    apart.append(differ.view(np.int64) if 3 * common >= len(differ) else None)
+                columns = [part.column("a"), part.column("b"), pa.array(similar), pa.array(n, pa.int32()), pa.array(apart, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar", "n", "apart"])
 
     return compare
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _alike(common, both, percent: int):
+    return 100 * common >= percent * (both - common)
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b, similar, n, apart`` of every pair; ``n`` is the size of a's set."""
     pairs = stored(pairs, "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(documents.join(sized(involved, "involved"), "doc_id", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(size, percent), "a long, b long")
+    compared = both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(size, percent), "a long, b long, similar boolean, n int, apart array<long>")
+    return stored(compared, "compared")
+
+
+def _link_around(percent: int):
+    """Links between documents that are known by their difference from one centre.
+
+    What two of them have not in common is what only one of the two differences holds, so short lists
+    stand for whole sets.  Gives each linked document one that it connects to.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("a").combine_chunks()
+        ids, n, block = (table.column(c).to_numpy() for c in ("a", "n", "block"))
+        lists = table.column("apart").combine_chunks()
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        _, which, often = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared, row = often > 1, np.repeat(np.arange(len(ids)), size)
+        column, some = (np.cumsum(shared) - 1)[which], shared[which]
+        row, column = row[some], column[some]
+
+        def near(i: int, j: int) -> np.ndarray:
+            both = np.zeros((j - i, len(ids)), np.float32)
+            for at in range(0, int(shared.sum()), 4096):
+                now = (column >= at) & (column < at + 4096)
+                has = np.zeros((len(ids), 4096), np.float32)
+                has[row[now], column[now] - at] = 1
+                both += has[i:j] @ has.T
+            total = n[i:j, None].astype(np.int64) + n
+            common = (total - (size[i:j, None] + size - 2 * both.astype(np.int64))) // 2
+            return _alike(common, total, percent)
+
+        pairs = [(a, b) for _, a, b in pairs_in_stripes(block, near)]
+        a, b = (np.concatenate(x) for x in zip(*pairs))
+        name = smallest_reachable(len(ids), a, b)
+        met = np.flatnonzero(name != np.arange(len(ids)))
+        return pa.table({"a": ids[met], "b": ids[name[met]]})
+
+    return link
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -199,31 +256,38 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     offers = documents.mapInArrow(_offer(size, percent), _SHINGLES)
     prefixes = stored(_prefixes(offers.join(sized(reps.select("doc_id"), "reps"), "doc_id", "left_semi"), reps, percent), "prefixes")
 
-    # One centre per document: among the hubs of its shingles, the one it meets most often.
+    # Two likely centres per document: of the hubs of its shingles, the one it meets most and the one most documents meet.
     hubs = prefixes.groupBy("token").agg(F.min(F.struct("pos", "doc_id", "n")).alias("hub"))
     met = prefixes.alias("x").join(hubs.select("token", "hub.*").alias("y"), "token")
     met = met.where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible(F.lit(MAX_MATCHES), percent))
-    met = met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("c"))
-    centre = met.groupBy("a").agg(F.max_by("b", F.struct("c", "b")).alias("b"))
-    links = stored(_verified(centre, documents, size, percent), "near")
+    met = stored(met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("c")), "hubs")
+    fame = met.groupBy("b").agg(F.count("*").alias("fame"))
+    centres = met.join(fame, "b").groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", F.struct("c", "b")), F.max_by("b", F.struct("fame", "b")))).alias("b"))
+    compared = _compared(centres.select("a", F.explode("b").alias("b")), documents, size, percent)
+    around = compared.where("apart is not null").join(fame, "b").groupBy("a").agg(F.max_by(F.struct("b", "n", "apart"), F.struct("fame", "b")).alias("c"))
+    around = stored(around.select("a", F.col("c.b").alias("centre"), "c.n", "c.apart"), "around")
+    close = block_pairs(around, "centre", "a").groupBy("centre", "low", "high").applyInArrow(_link_around(percent), "a long, b long")
+    links = stored(compared.where("similar").select("a", "b").union(close), "near")
     known = stored(connected_components(links), "near_groups")
 
     # Only pairs across groups can add anything: shingles met within one group are dropped at once.
-    placed = prefixes.join(known, prefixes.doc_id == known.id, "left").select(prefixes["*"], F.coalesce("component_id", "doc_id").alias("grp"))
+    placed = prefixes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(around.select(F.col("a").alias("doc_id"), "centre"), "doc_id", "left")
+    placed = placed.select(*prefixes.columns, "centre", F.coalesce("component_id", "doc_id").alias("grp"))
     open_tokens = placed.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("token")
     placed = stored(placed.join(open_tokens, "token", "left_semi"), "open")
     x, y = placed.alias("x"), placed.alias("y")
     # x, the larger (by size, then id), sets the number of matches for the pair.
     ahead = (F.col("x.n") > F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") > F.col("y.doc_id")))
     reach = (F.col("x.need") <= F.col("x.k")) & (F.col("y.need") <= F.col("x.k"))
+    new = F.coalesce(F.col("x.centre") != F.col("y.centre"), F.lit(True))  # those around one centre are settled
     pairs = (
-        x.join(y, (F.col("x.token") == F.col("y.token")) & ahead & reach & (F.col("x.grp") != F.col("y.grp")) & _possible(F.col("x.k"), percent))
+        x.join(y, (F.col("x.token") == F.col("y.token")) & ahead & reach & (F.col("x.grp") != F.col("y.grp")) & new & _possible(F.col("x.k"), percent))
         .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.k").alias("k"))
         .agg(F.count("*").alias("c"))
         .where("c >= k")
         .select("a", "b")
     )
-    links = links.union(_verified(pairs, documents, size, percent))
+    links = links.union(_compared(pairs, documents, size, percent).where("similar").select("a", "b"))
     groups = connected_components(links).select(F.col("id").alias("rep"), "component_id")
     # Representatives are the smallest ids of their copies, so a group's smallest one is its id.
     named = copies.drop("offered").join(groups, "rep", "left").select("key_a", "key_b", "n", F.coalesce("component_id", "rep").alias("component_id"))

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.llm.blocks import STRIPE, block_pairs, pairs_in_stripes, smallest_reachable
 from pricebook.llm.tables import connected_components, read_table, stored
 from pricebook.llm.words import mix64
 
 TABLES = 5
 SPREAD = 0.7  # length after projection, in lattice units, of a difference at the similarity threshold
-CELL_ROWS = 2048  # vectors of one cell compared in one group; fuller cells are split into pairs of blocks
 
 
 def _nearest_even(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +106,9 @@ def _earlier_cells(cells: np.ndarray, own: int) -> np.ndarray:
     return out
 
 
-def _met_before(earlier: np.ndarray, a: int, b: int) -> np.ndarray:
-    """Of rows a to b with all rows: whether the two share an earlier cell."""
-    return earlier[a:b] @ earlier.T > 0
+def _met_before(earlier: np.ndarray, at: int) -> np.ndarray:
+    """Of the stripe of rows from ``at`` with all rows: whether the two share an earlier cell."""
+    return earlier[at : at + STRIPE] @ earlier.T > 0
 
 
 def _link(similarity: float):
@@ -122,30 +122,17 @@ def _link(similarity: float):
         unit, _ = _matrix(table.column("embedding").combine_chunks())
         ids = table.column("vec_id").to_numpy()
         cells = np.stack(table.column("cells").combine_chunks().to_numpy(zero_copy_only=False))
-        block, own, own_blocks = table.column("block").to_numpy(), table.column("cell")[0].as_py(), (table.column("low")[0].as_py(), table.column("high")[0].as_py())
-        count, name = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        block, own, count = table.column("block").to_numpy(), table.column("cell")[0].as_py(), np.zeros(len(ids), np.int64)
         order = np.argsort(ids, kind="stable")  # the smallest number is then the smallest id
         unit, ids, cells, block = unit[order], ids[order], cells[order], block[order]
         left, right, earlier = [], [], _earlier_cells(cells, own)
-        for at in range(0, len(ids), 512):
-            near = unit[at : at + 512] @ unit.T >= similarity
-            a, b = np.nonzero(near)
-            a += at
-            keep = (a < b) & ((block[a] != block[b]) | (own_blocks[0] == own_blocks[1]))
-            a, b = a[keep], b[keep]
+        for at, a, b in pairs_in_stripes(block, lambda i, j: unit[i:j] @ unit.T >= similarity):
             left.append(a)
             right.append(b)
-            first = ~_met_before(earlier, at, min(at + 512, len(ids)))[a - at, b]
+            first = ~_met_before(earlier, at)[a - at, b]
             count += np.bincount(a[first], minlength=len(ids)) + np.bincount(b[first], minlength=len(ids))
         a, b = np.concatenate(left), np.concatenate(right)
-        while True:
-            low = np.minimum(name[a], name[b])
-            before = name.copy()
-            np.minimum.at(name, a, low)
-            np.minimum.at(name, b, low)
-            name = name[name]
-            if (name == before).all():
-                break
+        name = smallest_reachable(len(ids), a, b)
         met = np.zeros(len(ids), bool)
         met[a] = met[b] = True
         return pa.table({"vec_id": ids[met], "n_links": count[met], "to": ids[name[met]]})
@@ -166,12 +153,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, tables: int =
     placed = usable.mapInArrow(_hash(tables, similarity), f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cells array<bigint>")
     placed = stored(placed, "cells")
     cell = F.explode(F.array_distinct("cells")).alias("cell")
-    counts = placed.select(cell).groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    # Cells with one vector need no comparing; full ones are compared block against block.
-    counts = counts.select("cell", F.ceil(F.col("n") / CELL_ROWS).cast("int").alias("blocks"))
-    dealt = placed.select("vec_id", cell).join(counts, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id", "cell"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("vec_id", "cell", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = block_pairs(placed.select("vec_id", cell), "cell", "vec_id")
     met = dealt.join(placed, "vec_id").groupBy("cell", "low", "high").applyInArrow(_link(similarity), "vec_id long, n_links long, to long")
     met = stored(met, "vector-links")
     groups = connected_components(met.select(F.col("vec_id").alias("a"), F.col("to").alias("b"))).withColumnRenamed("id", "vec_id")
