@@ -11,7 +11,6 @@ have a bounded number of windows whatever the corpus size, so no task holds more
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,10 @@ from pricebook.llm.words import BLANK_SEPARATED, chunks, hash_words, window_hash
 
 SLICE_WINDOWS = 1 << 21  # windows of the whole corpus that meet in one group, on average
 
+BUCKET_BYTES = 16 << 20  # text of documents that are stripped together
+
 _SLICES = "slice int, done boolean, hashes binary, holders binary, doc_ids binary"
-_REPEATS = "doc_id long, repeats binary"
+_REPEATS = "bucket int, holders binary, hashes binary"
 
 
 def document_windows(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,97 +83,107 @@ def _unplane(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Of one slice: the hashes that each document repeats from one with a smaller id."""
-    repeats, hashes, holders = [], [], []
-    for row in table.select(["done", "hashes", "holders", "doc_ids"]).to_pylist():
-        h = _unplane(row["hashes"], np.uint64)
-        d = np.frombuffer(row["doc_ids"], np.int64)[_unplane(row["holders"], np.uint32)]
-        (repeats if row["done"] else hashes).append((h, d))
-    if hashes:
-        h, d = (np.concatenate(x) for x in zip(*hashes))
-        order = np.lexsort((d, h))
-        h, d = h[order], d[order]
-        again = np.zeros(len(h), bool)
-        again[1:] = h[1:] == h[:-1]
-        repeats.append((h[again], d[again]))
-    h, d = (np.concatenate(x) for x in zip(*repeats))
-    order = np.argsort(d, kind="stable")
-    h, d = h[order], d[order]
-    cuts = np.flatnonzero(np.diff(d)) + 1
-    spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, len(d)]) if b > a]
-    return pa.table(
-        {
-            "doc_id": pa.array([int(d[a]) for a, _ in spans], pa.int64()),
-            "repeats": pa.array([h[a:b].tobytes() for a, b in spans], pa.binary()),
-        }
-    )
-
-
-def repeated_windows(documents: DataFrame, width: int = 13, slice_windows: int = SLICE_WINDOWS) -> DataFrame:
-    """``(doc_id, repeats)``: per document, in one or more rows, the hashes of its windows that also
-    start in a document with a smaller id."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = int(size // 6 // slice_windows) + 1
-    dealt = documents.select("doc_id", "text").mapInArrow(_deal(width, slices), _SLICES)
-    return dealt.groupBy("slice").applyInArrow(_settle, _REPEATS)
+def _settle(buckets: int):
+    def settle(table: pa.Table) -> pa.Table:
+        """Of one slice: the hashes that documents repeat from one with a smaller id, by bucket of documents."""
+        repeats, hashes, holders = [], [], []
+        for row in table.select(["done", "hashes", "holders", "doc_ids"]).to_pylist():
+            h = _unplane(row["hashes"], np.uint64)
+            d = np.frombuffer(row["doc_ids"], np.int64)[_unplane(row["holders"], np.uint32)]
+            (repeats if row["done"] else hashes).append((h, d))
+        if hashes:
+            h, d = (np.concatenate(x) for x in zip(*hashes))
+            order = np.lexsort((d, h))
+            h, d = h[order], d[order]
+            again = np.zeros(len(h), bool)
+            again[1:] = h[1:] == h[:-1]
+            repeats.append((h[again], d[again]))
+        h, d = (np.concatenate(x) for x in zip(*repeats))
+        bucket = d % buckets
+        order = np.lexsort((d, bucket))
+        h, d, bucket = h[order], d[order], bucket[order]
+        cuts = np.flatnonzero(np.diff(bucket)) + 1
+        spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, len(d)]) if b > a]
+        return pa.table(
+            {
+                "bucket": pa.array([int(bucket[a]) for a, _ in spans], pa.int32()),
+                "holders": pa.array([_planes(d[a:b]) for a, b in spans], pa.binary()),
+                "hashes": pa.array([h[a:b].tobytes() for a, b in spans], pa.binary()),
+            }
+        )
+
+    return settle
 
 
 def _strip(width: int):
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            text = batch.column("text")
-            words = hash_words(text, BLANK_SEPARATED)
-            hashes, row, at = document_windows(text, width)
-            repeated = np.zeros(len(hashes), bool)
-            lists = batch.column("repeats").to_pylist()
-            edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            for i, found in enumerate(lists):
-                if found:
-                    known = np.concatenate([np.frombuffer(x, np.uint64) for x in found])
-                    repeated[edges[i] : edges[i + 1]] = np.isin(hashes[edges[i] : edges[i + 1]], known)
-            # Overlapping windows merge: a word is inside an interval while more have begun than ended.
-            depth = np.zeros(len(words.hashes) + 1, np.int64)
-            np.add.at(depth, at[repeated], 1)
-            np.add.at(depth, at[repeated] + width, -1)
-            removed = np.cumsum(depth[:-1]) > 0
-            data, first = words.data.tobytes(), words.first
-            kept_text, gone, spans = [], [], []
-            for i in range(batch.num_rows):
-                a, b = int(first[i]), int(first[i + 1])
-                keep = np.flatnonzero(~removed[a:b]) + a
-                kept_text.append(b" ".join([data[s:e] for s, e in zip(words.starts[keep].tolist(), words.ends[keep].tolist())]).decode())
-                gone.append(b - a - len(keep))
-                flags = np.diff(np.concatenate([[0], removed[a:b].view(np.int8), [0]]))
-                spans.append([{"start": s, "end": e} for s, e in zip(np.flatnonzero(flags == 1).tolist(), np.flatnonzero(flags == -1).tolist())])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(np.diff(first), pa.int64()),
-                    pa.array(gone, pa.int64()),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array(kept_text, pa.string()),
-                ],
-                ["doc_id", "n_words", "n_removed", "removed", "kept_text"],
-            )
+    """Drop the repeated windows of one bucket of documents."""
+
+    def strip(documents: pa.Table, repeats: pa.Table) -> pa.Table:
+        found = [(_unplane(r["holders"], np.int64), np.frombuffer(r["hashes"], np.uint64)) for r in repeats.select(["holders", "hashes"]).to_pylist()]
+        holders, hashes = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        order = np.argsort(holders, kind="stable")
+        holders, hashes = holders[order], hashes[order]
+        rows = documents.select(["doc_id", "text"]).to_batches()
+        out = [_strip_batch(batch, width, holders, hashes) for batch in chunks(iter(rows))]
+        return pa.Table.from_batches(out, out[0].schema if out else pa.schema(_KEPT_FIELDS))
 
     return strip
 
 
-def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
+_KEPT_FIELDS = [
+    ("doc_id", pa.int64()),
+    ("n_words", pa.int64()),
+    ("n_removed", pa.int64()),
+    ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+    ("kept_text", pa.string()),
+]
+
+
+def _strip_batch(batch: pa.RecordBatch, width: int, holders: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+    text, ids = batch.column("text"), batch.column("doc_id").to_pylist()
+    words = hash_words(text, BLANK_SEPARATED)
+    hashes, row, at = document_windows(text, width)
+    repeated = np.zeros(len(hashes), bool)
+    edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
+    for i, doc in enumerate(ids):
+        if doc is not None:
+            a, b = np.searchsorted(holders, [doc, doc + 1])
+            if b > a:
+                repeated[edges[i] : edges[i + 1]] = np.isin(hashes[edges[i] : edges[i + 1]], known[a:b])
+    # Overlapping windows merge: a word is inside an interval while more have begun than ended.
+    depth = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(depth, at[repeated], 1)
+    np.add.at(depth, at[repeated] + width, -1)
+    removed = np.cumsum(depth[:-1]) > 0
+    data, first = words.data.tobytes(), words.first
+    kept_text, gone, spans = [], [], []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        keep = np.flatnonzero(~removed[a:b]) + a
+        kept_text.append(b" ".join([data[s:e] for s, e in zip(words.starts[keep].tolist(), words.ends[keep].tolist())]).decode())
+        gone.append(b - a - len(keep))
+        flags = np.diff(np.concatenate([[0], removed[a:b].view(np.int8), [0]]))
+        spans.append([{"start": s, "end": e} for s, e in zip(np.flatnonzero(flags == 1).tolist(), np.flatnonzero(flags == -1).tolist())])
+    columns = [batch.column("doc_id"), np.diff(first), gone, spans, kept_text]
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, (_, t) in zip(columns, _KEPT_FIELDS)], schema=pa.schema(_KEPT_FIELDS))
+
+
+def remove_repeated_passages(documents: DataFrame, width: int = 13, slice_windows: int = SLICE_WINDOWS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Drop every word covered by a ``width``-word window that also starts in a document with a smaller id.
 
     Returns ``doc_id, n_words, n_removed, removed`` (maximal intervals of word numbers, end exclusive)
     and ``kept_text`` (the other words joined by one space).  Words are runs of anything but ASCII
     white space; windows are judged on the input.  A null or blank text has no words and keeps an
     empty text.  Rows that share an id are one document to each other: neither is a repeat of the
-    other.  Extra columns are ignored.
+    other.  A row with a null id is kept whole and makes no other a repeat.  Extra columns are ignored.
     """
-    repeats = repeated_windows(documents, width).groupBy("doc_id").agg(F.collect_list("repeats").alias("repeats"))
-    joined = documents.select("doc_id", "text").join(repeats, "doc_id", "left")
-    return joined.mapInArrow(
-        _strip(width),
-        "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string",
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices, buckets = int(size // 6 // slice_windows) + 1, int(size // bucket_bytes) + 1
+    text = documents.select("doc_id", "text")
+    dealt = text.where("doc_id is not null").mapInArrow(_deal(width, slices), _SLICES)
+    repeats = dealt.groupBy("slice").applyInArrow(_settle(buckets), _REPEATS)
+    text = text.withColumn("bucket", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("int"))
+    return text.groupBy("bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(
+        _strip(width), "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string"
     )
 
 
