@@ -34,7 +34,8 @@ _WORDS_AT_ONCE = 20_000
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that drop white space and never join characters across it.
+    Right for tokenizers that drop white space and join characters neither across it nor from a
+    letter or digit to a punctuation mark behind it.
     """
 
     def __init__(self, path: str):
@@ -44,30 +45,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.border, self.mark = special[0] if special else (None, None)
+        self.lower = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.forget()
 
     def forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
         self.starts, self.lengths, self.ids = (np.zeros(0, np.int64) for _ in range(3))
 
-    def _encode_words(self, words: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each word. Words are encoded in one text, with a special token as border."""
-
-        def encode(texts: list[str]) -> list:
-            return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and their number per word. Words go in as one text, with a special token as border."""
+        ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words[at : at + _WORDS_AT_ONCE]
-            if self.mark is None or any(self.mark in w for w in some):
-                yield from (np.array(e.ids, np.int64) for e in encode(some))
+            text = None if self.mark is None else self.mark.join(some)
+            if text is None or text.count(self.mark) >= len(some):  # or a word spells the border itself
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                ids.append(np.array([i for own in found for i in own], np.int64))
+                lengths.append(np.array([len(own) for own in found], np.int64))
             else:
-                ids = np.array(encode([self.mark.join(some)])[0].ids, np.int64)
-                cuts = np.flatnonzero(ids == self.border)
-                yield from (ids[a:b] for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)]))
+                all_ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+                border = all_ids == self.border
+                ids.append(all_ids[~border])
+                lengths.append(np.diff(np.concatenate([[-1], np.flatnonzero(border), [len(all_ids)]])) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all rows, ``end_id`` behind each row, and the number of ids per row."""
-        words = hash_words(text, BLANK_SEPARATED)
+        words = hash_words(text, BLANK_SEPARATED, self.lower, cut_marks=True)
         distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
@@ -75,13 +79,12 @@ class WordEncoder:
         if len(new):
             data = words.data.tobytes()
             spelled = [data[a:b].decode() for a, b in zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist())]
-            found = list(self._encode_words(spelled))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            ids, lengths = self._encode_words(spelled)
             hashes = np.concatenate([self.hashes, distinct[new]])
             order = np.argsort(hashes)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])[order]
             self.lengths = np.concatenate([self.lengths, lengths])[order]
-            self.hashes, self.ids = hashes[order], np.concatenate([self.ids, *found])
+            self.hashes, self.ids = hashes[order], np.concatenate([self.ids, ids])
         at = np.searchsorted(self.hashes, distinct)[which]
         lengths = self.lengths[at]
         before = np.concatenate([[0], np.cumsum(lengths)])

@@ -30,6 +30,9 @@ BLANK_SEPARATED = _byte_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 # Runs of ASCII letters and digits and of every character beyond ASCII.
 ALPHANUMERIC = _byte_class(lambda b: b >= 0x80 or chr(b).isalnum())
 
+_PLAIN = _byte_class(lambda b: b < 0x80 and chr(b).isalnum())
+_MARKS = _byte_class(lambda b: 0x20 < b < 0x7F and b != 0x27 and not chr(b).isalnum())  # but the apostrophe
+
 _EXACT = np.arange(256, dtype=np.uint8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
@@ -104,8 +107,11 @@ def _segments(data: np.ndarray, row_starts: np.ndarray, is_word: np.ndarray) ->
         at = end
 
 
-def hash_words(column: pa.Array, is_word: np.ndarray = BLANK_SEPARATED, lower: bool = False) -> Words:
-    """The words of every text of a column. ``lower`` folds ASCII capitals before hashing."""
+def hash_words(column: pa.Array, is_word: np.ndarray = BLANK_SEPARATED, lower: bool = False, cut_marks: bool = False) -> Words:
+    """The words of every text of a column. ``lower`` folds ASCII capitals before hashing.
+
+    ``cut_marks`` also begins a word at a punctuation mark right behind an ASCII letter or digit.
+    """
     offsets, data = _text_buffer(column)
     values = _BYTE_VALUES[_LOWER if lower else _EXACT]
     row_starts = offsets[:-1]
@@ -120,6 +126,9 @@ def hash_words(column: pa.Array, is_word: np.ndarray = BLANK_SEPARATED, lower: b
         begins[rows] = inside[1:-1][rows]
         before = rows[rows > 0] - 1
         stops[before] = inside[1:-1][before]
+        if cut_marks:
+            cuts = np.flatnonzero(_PLAIN[piece[:-1]] & _MARKS[piece[1:]])
+            stops[cuts] = begins[cuts + 1] = True
         s, e = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         if len(s):
             up, down = powers(len(piece) + 1)
