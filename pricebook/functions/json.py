@@ -46,16 +46,16 @@ def parse_capabilities(col: Column) -> Column:
     return F.when(is_json_array(col), F.from_json(col, CAPABILITY_LIST))
 
 
-def first_element(col: Column) -> Column:
-    """First element of a JSON array text as text; NULL when empty or not an array."""
-    return F.when(json_array_size(col) > 0, F.get_json_object(col, "$[0]"))
-
-
 def parse_string_list(col: Column) -> Column:
     """A JSON array of strings as ``array<string>``; NULL unless the text is a JSON array."""
     return F.when(is_json_array(col), F.from_json(col, STRING_LIST))
 
 
+def first_element(col: Column) -> Column:
+    """First element of a JSON array of strings; NULL for a null element, an empty array or other text."""
+    return F.get(parse_string_list(col), 0)
+
+
 def parse_location_info(col: Column) -> Column:
     """Location info entries ``{location, zones}``; NULL for NULL, JSON null or non-array text."""
     return F.when(is_json_array(col), F.from_json(col, LOCATION_INFO))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pricebook.schemas import DECIMAL
 
 # A decimal number in plain or exponent form, e.g. 0.096, 525.6, .5, 9.6E-05.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number, e.g. 42, -3, +7.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def null_sentinel(col: Column) -> Column:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from pricebook.session import checkpoint_dir
 
-MAX_JUMP_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoint into the session's shared checkpoint folder to cut an iterative lineage."""
@@ -51,9 +49,7 @@ def parent_size_roots(vms: DataFrame) -> DataFrame:
         return df.join(parent_of, df["anc"] == parent_of["_child"], "left_semi").count()
 
     pending = unresolved(state)
-    for _ in range(MAX_JUMP_ROUNDS):
-        if pending == 0:
-            break
+    while pending:
         hop = state.select(
             F.col("name").alias("_via"), F.col("anc").alias("_next"), F.col("depth").alias("_more")
         )

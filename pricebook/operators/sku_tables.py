@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.json import is_json_array, json_array_size, parse_capabilities
+from pricebook.functions.json import first_element, is_json_array, json_array_size, parse_capabilities
 from pricebook.functions.text import clean_restrictions, null_sentinel, typed_value
 from pricebook.schemas import (
     AVAILABILITY_SET_SPEC,
@@ -110,7 +110,7 @@ def _location_columns(spec: SkuTableSpec) -> tuple[Column, Column]:
     if spec.location_mode == "single":
         size = json_array_size(loc)
         bad = loc.isNotNull() & (size.isNull() | (size > 1))
-        value = F.when(size == 1, F.get_json_object(loc, "$[0]"))
+        value = F.when(size == 1, first_element(loc))
         return value, bad
     return null_sentinel(loc), F.lit(False)
 

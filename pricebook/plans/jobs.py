@@ -64,16 +64,16 @@ def _finished(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished_runs(src.refresh_runs(spark, data_dir))
 
 
-def _rates_of(spark: SparkSession, data_dir: str, run_ids: DataFrame) -> DataFrame:
+def _rates_of(spark: SparkSession, data_dir: str, run_ids: DataFrame, keep_copies: bool = False) -> DataFrame:
     """Rates of the given runs only: their pages are picked before items are shuffled."""
     pages = src.price_pages(spark, data_dir).join(run_ids.select("run_id"), "run_id", "left_semi")
-    return rate_ops.rates(pages, src.price_items(spark, data_dir))
+    return rate_ops.rates(pages, src.price_items(spark, data_dir), keep_copies)
 
 
 def vm_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve hourly prices per VM size and region, for every finished run."""
     done = _finished(spark, data_dir)
-    return pricing.vm_pricing(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done))
+    return pricing.vm_pricing(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done, keep_copies=True))
 
 
 def sku_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:

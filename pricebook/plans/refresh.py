@@ -132,8 +132,8 @@ def refresh_run(
     priced = pricing.vm_pricing(run_ids, staged["virtual_machines"], staged["rates"])
     wh.stage_table(_stamp(priced, run_ts), warehouse, version, "vm_pricing")
     snapshot = spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/vm_pricing")
-    wh.write_snapshots(snapshot, warehouse)
     wh.commit_version(spark, warehouse, version, rid, run_ts)
+    wh.write_snapshots(snapshot, warehouse)
     history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
     return history.where(F.col("run_id") == rid)
 
@@ -146,19 +146,35 @@ def pricing_snapshots(inputs: dict[str, DataFrame], runs: DataFrame | None = Non
     records = inputs["sku_records"]
     vms = sku_tables.virtual_machines(records)
     pages = inputs["price_pages"].join(done.select("run_id"), "run_id", "left_semi")
-    rates = rate_ops.rates(pages, inputs["price_items"])
+    rates = rate_ops.rates(pages, inputs["price_items"], keep_copies=True)
     priced = pricing.vm_pricing(done, vms, rates)
     stamped = priced.join(done.select("run_id", F.col("started_at").alias("run_timestamp")), "run_id")
     cols = schemas.column_names(schemas.VM_PRICING_HISTORY_SCHEMA)
     return stamped.select(*cols)
 
 
+def input_digests(inputs: dict[str, DataFrame]) -> DataFrame:
+    """``run_id, digest`` of every finished run: a hash over its SKU records, its pages and their item counts.
+
+    Hashes are combined without regard to order, so each task sends one row per run or page.
+    """
+    done = finished_runs(inputs["refresh_runs"]).select("run_id", "started_at")
+    records = inputs["sku_records"]
+    skus = records.groupBy("run_id").agg(F.count("*").alias("skus"), F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).alias("sku_hash"))
+    counts = inputs["price_items"].groupBy("page_id").agg(F.count("*").alias("items"))
+    pages = inputs["price_pages"].join(counts, "page_id", "left")
+    pages = pages.groupBy("run_id").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "status", "items")).alias("page_hash"))
+    digest = F.xxhash64("started_at", "skus", "sku_hash", "pages", "page_hash").alias("digest")
+    return done.join(skus, "run_id", "left").join(pages, "run_id", "left").select("run_id", digest)
+
+
 def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append a snapshot for every finished run not yet in the stored history; return the history.
+    """Store a snapshot of every finished run and return them.
 
-    Each run's snapshot lands in its own partition.  Runs already stored are
-    left as they are (earlier snapshots are never rewritten); to redo one run,
-    refresh it with :func:`refresh_run`, which replaces that run's partition.
+    Each run's snapshot lands in its own partition, with a digest of the inputs
+    it was built from.  Only runs that are new, or whose inputs have changed
+    since (pages can land hours late), are built; other snapshots are not
+    touched.  Snapshots of runs that never finished are not returned.
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
     inputs = {
@@ -167,11 +183,13 @@ def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None
         "price_pages": src.price_pages(spark, data_dir),
         "price_items": src.price_items(spark, data_dir),
     }
-    stored = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA).select("run_id").distinct()
-    missing = finished_runs(inputs["refresh_runs"]).join(stored, "run_id", "left_anti").select("run_id")
-    if missing.limit(1).count() > 0:
-        wh.write_snapshots(pricing_snapshots(inputs, missing), warehouse)
-    return wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
+    changed = input_digests(inputs).join(wh.snapshot_inputs(spark, warehouse), ["run_id", "digest"], "left_anti").collect()
+    if changed:
+        runs = spark.createDataFrame(changed, "run_id bigint, digest bigint")  # one row per run
+        wh.write_snapshots(pricing_snapshots(inputs, runs), warehouse)
+        wh.record_snapshot_inputs(runs, warehouse)
+    history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
+    return history.join(finished_runs(inputs["refresh_runs"]).select("run_id"), "run_id", "left_semi")
 
 
 CURRENT_RATES = "current_rates"
@@ -209,7 +227,7 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
         state = spark.read.schema(CURRENT_RATES_SCHEMA).parquet(f"{root}/versions/{latest[0]['version']}/current")
     else:
         state = spark.createDataFrame([], CURRENT_RATES_SCHEMA)
-    merged = merge_current_rates(state, crawl_rates)
+    merged = merge_current_rates(state, crawl_rates, complete)
     version = wh.new_version(None)
     wh.stage_table(merged, root, version, "current")
     wh.commit_version(spark, root, version, None, None)

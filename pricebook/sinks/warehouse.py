@@ -31,6 +31,7 @@ from pricebook.schemas import column_names
 
 COMMITS = "_commits"
 HISTORY = "vm_pricing_history"
+SNAPSHOT_INPUTS = "_snapshot_inputs"
 COMMIT_SCHEMA = "version string, run_id bigint, run_timestamp timestamp_ntz, committed_at timestamp_ntz"
 
 
@@ -60,7 +61,9 @@ def commits(spark: SparkSession, warehouse: str) -> DataFrame:
     """The commit log; empty when nothing was committed yet."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(_path(warehouse, COMMITS))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
@@ -92,12 +95,31 @@ def write_snapshots(snapshots: DataFrame, warehouse: str) -> None:
     )
 
 
+def record_snapshot_inputs(digests: DataFrame, warehouse: str) -> None:
+    """Note which inputs (``run_id, digest``) the runs' snapshots were built from."""
+    digests.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_path(warehouse, SNAPSHOT_INPUTS))
+
+
+def snapshot_inputs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``run_id, digest`` of the inputs behind each stored snapshot, the latest note per run."""
+    schema = "run_id bigint, digest bigint, written_at timestamp"
+    try:
+        notes = spark.read.schema(schema).parquet(_path(warehouse, SNAPSHOT_INPUTS))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        notes = spark.createDataFrame([], schema)
+    return notes.groupBy("run_id").agg(F.max_by("digest", "written_at").alias("digest"))
+
+
 def read_history(spark: SparkSession, warehouse: str, schema: str) -> DataFrame:
     """The stored snapshot history, columns in ``schema`` order."""
     cols = column_names(schema)
     try:
         stored = spark.read.schema(schema).parquet(history_path(warehouse))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return stored.select(*cols)
 
@@ -118,7 +140,9 @@ def ensure_tables(spark: SparkSession, warehouse: str, empty_tables: dict[str, D
     try:
         spark.read.schema(history_schema).parquet(history_path(warehouse)).schema
         history_exists = True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         history_exists = False
     if not history_exists:
         spark.createDataFrame([], history_schema).write.mode("ignore").partitionBy("run_id").parquet(
