@@ -45,6 +45,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.border, self.mark = special[0] if special else (None, None)
+        self.special = [content.encode() for _, content in special]
         self.lower = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.forget()
 
@@ -57,13 +58,12 @@ class WordEncoder:
         ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words[at : at + _WORDS_AT_ONCE]
-            text = None if self.mark is None else self.mark.join(some)
-            if text is None or text.count(self.mark) >= len(some):  # or a word spells the border itself
+            if self.mark is None:
                 found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
                 ids.append(np.array([i for own in found for i in own], np.int64))
                 lengths.append(np.array([len(own) for own in found], np.int64))
             else:
-                all_ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+                all_ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(some)], add_special_tokens=False)[0].ids, np.int64)
                 border = all_ids == self.border
                 ids.append(all_ids[~border])
                 lengths.append(np.diff(np.concatenate([[-1], np.flatnonzero(border), [len(all_ids)]])) - 1)
@@ -72,12 +72,15 @@ class WordEncoder:
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all rows, ``end_id`` behind each row, and the number of ids per row."""
         words = hash_words(text, BLANK_SEPARATED, self.lower, cut_marks=True)
+        data = words.data.tobytes()
+        if any(mark in data for mark in self.special):  # a text spells a special token: no shortcuts
+            found = self.tokenizer.encode_batch_fast(text.fill_null("").to_pylist(), add_special_tokens=False)
+            return np.array([i for e in found for i in (*e.ids, end_id)], np.int32), np.array([len(e.ids) + 1 for e in found], np.int64)
         distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
         new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
         if len(new):
-            data = words.data.tobytes()
             spelled = [data[a:b].decode() for a, b in zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist())]
             ids, lengths = self._encode_words(spelled)
             hashes = np.concatenate([self.hashes, distinct[new]])
