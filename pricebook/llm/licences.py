@@ -1,6 +1,6 @@
 """Licence statements in documents, by a trained paragraph classifier.
 
-Words and word pairs, hashed, feed a sparse multinomial logistic regression that tells licence
+Words and word pairs feed a sparse multinomial logistic regression that tells licence
 families from ordinary text.  It is trained here on the statements below and on ordinary paragraphs
 of the corpus.  A family counts only above a confidence that ordinary paragraphs held back from the
 training don't reach, and only if the paragraph shares enough wording with one of its statements.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pricebook.llm.tables import read_table, stored
 
 ORDINARY_PARAGRAPHS = 4_000  # unlabelled paragraphs used for training and calibration at most
-FEATURES = 1 << 14
 FALSE_ALARMS = 0.001  # share of held-back ordinary paragraphs that may pass the confidence bound
 WORDING = 0.6  # share of a statement's word pairs that a paragraph must have
 
@@ -40,11 +39,17 @@ FAMILIES = sorted(STATEMENTS)
 _LEADS = ["", "Copyright 2020 The Authors. ", "Notice: ", "All files here: "]
 
 
-def _terms(text: Column) -> Column:
-    """Lower-cased words of a paragraph and its pairs of neighbouring words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that later steps read but never compute again: Spark merges no step across ``explode``."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``terms``: the lower-cased words of ``text`` and its pairs of neighbouring words."""
+    rows = _once(rows, "_words", F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), ""))
+    n_pairs = F.greatest(F.size("_words") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("_words", 1, n_pairs), F.slice("_words", 2, n_pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+    return _once(rows, "terms", F.concat("_words", pairs)).drop("_words")
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
@@ -61,23 +66,25 @@ def fit_licence_model(documents: DataFrame, ordinary: int = ORDINARY_PARAGRAPHS)
     plain = stored(plain.select("text").limit(ordinary).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(2)) == 0), "ordinary")
     rows = plain.where("not held").select(F.lit(0.0).alias("family"), "text").union(spark.createDataFrame(known, "family double, text string"))
     weight = F.when(F.col("family") == 0, 1.0).otherwise(20.0)
-    rows = stored(rows.select("family", _terms(F.col("text")).alias("terms"), weight.alias("weight")).coalesce(1), "statements")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    rows = stored(_with_terms(rows).select("family", "terms", weight.alias("weight")).coalesce(1), "statements")
+    # Terms of the statements tell licences from other text; all the rest would only cost time.
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(rows.where("family > 0"))
     regression = LogisticRegression(labelCol="family", weightCol="weight", family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=60, standardization=False)
-    model = Pipeline(stages=[hashing, regression]).fit(rows)
+    model = Pipeline(stages=[vocabulary, regression]).fit(rows)
     held = _scores(model, plain.where("held").select("text")).select((1 - F.col("scores")[0]).alias("p"))
     bound = held.approxQuantile("p", [1 - FALSE_ALARMS], 0.0001)
     return model, max(0.5, *bound)
 
 
 def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows.withColumn("terms", _terms(F.col("text")))).withColumn("scores", vector_to_array("probability")).drop("features", "rawPrediction", "probability")
+    scored = model.transform(_with_terms(rows))
+    return _once(scored, "scores", vector_to_array("probability")).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def _wording(spark: SparkSession) -> DataFrame:
     """Per family, the terms of each statement."""
     rows = spark.createDataFrame([(f, s) for f in FAMILIES for s in STATEMENTS[f]], "family string, text string")
-    return rows.groupBy("family").agg(F.collect_list(_terms(F.col("text"))).alias("statements"))
+    return _with_terms(rows).groupBy("family").agg(F.collect_list("terms").alias("statements"))
 
 
 def licence_statements(documents: DataFrame) -> DataFrame:
