@@ -38,8 +38,8 @@ def build_session(master: str | None = None, app_name: str = "pricebook", **conf
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh local
-    folder is created and used, so checkpoints still work.
+    When the setting is absent, a local session (as in tests) gets a fresh local
+    folder.  On a cluster that is an error: executors can't share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="pricebook-checkpoint-")
     sc.setCheckpointDir(local)
     return local
