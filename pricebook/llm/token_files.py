@@ -34,8 +34,8 @@ _WORDS_AT_ONCE = 20_000
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that drop white space and join characters neither across it nor from a
-    letter or digit to a punctuation mark behind it.
+    Right for tokenizers that drop white space, join characters neither across it nor from a letter or
+    digit to a punctuation mark behind it, and take a run of letters as one piece.
     """
 
     def __init__(self, path: str):
@@ -47,6 +47,7 @@ class WordEncoder:
         self.border, self.mark = special[0] if special else (None, None)
         self.special = [content.encode() for _, content in special]
         self.lower = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        self.model = self.tokenizer.model  # each access makes a new copy of the handle
         self.forget()
 
     def forget(self) -> None:
@@ -54,7 +55,21 @@ class WordEncoder:
         self.starts, self.lengths, self.ids = (np.zeros(0, np.int64) for _ in range(3))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words and their number per word. Words go in as one text, with a special token as border."""
+        """Ids of all words and their number per word.
+
+        Runs of ASCII letters need no splitting and go straight to the model, which takes half the time.
+        """
+        plain = np.array([w.isascii() and w.isalpha() for w in words], bool)
+        found = [[t.id for t in self.model.tokenize(w.lower() if self.lower else w)] for w, p in zip(words, plain) if p]
+        other_ids, other_lengths = self._split_and_encode([w for w, p in zip(words, plain) if not p])
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain], lengths[~plain] = [len(own) for own in found], other_lengths
+        ids, of_plain = np.zeros(lengths.sum(), np.int64), np.repeat(plain, lengths)
+        ids[of_plain], ids[~of_plain] = [i for own in found for i in own], other_ids
+        return ids, lengths
+
+    def _split_and_encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same by the whole tokenizer. Words go in as one text, with a special token as border."""
         ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words[at : at + _WORDS_AT_ONCE]
