@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.operators import analysis, catalogue, crawl, pricing, rates as rate_ops, sizes, sku_tables, versions
+from pricebook.operators import analysis, catalogue, corrections, crawl, planning, pricing, rates as rate_ops, sizes, sku_tables, versions
 from pricebook.plans import refresh
 from pricebook.plans.runs import complete_crawl_runs, finished_runs
 from pricebook.schemas import VIRTUAL_MACHINES
@@ -242,6 +242,13 @@ def stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.stopped_runs(src.refresh_runs(spark, data_dir), src.price_pages(spark, data_dir))
 
 
+def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh attempts that could not commit, with the reasons."""
+    return crawl.refresh_failures(
+        src.refresh_runs(spark, data_dir), src.sku_records(spark, data_dir), src.price_pages(spark, data_dir)
+    )
+
+
 def retried_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page positions whose fetch failed and was retried."""
     return crawl.retried_pages(src.price_pages(spark, data_dir))
@@ -332,6 +339,36 @@ def spot_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.spot_price_volatility(src.refresh_runs(spark, data_dir), rates(spark, data_dir))
 
 
+def price_history_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit price that every crawl saw for each meter."""
+    runs = src.refresh_runs(spark, data_dir)
+    return versions.price_history_by_meter(runs, _rates_of(spark, data_dir, runs, keep_copies=True))
+
+
+def snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published prices that pages landing after their run's end have added or raised."""
+    ends = src.refresh_runs(spark, data_dir).where("finished_at is not null").select("run_id", "finished_at")
+    pages, items = src.price_pages(spark, data_dir).join(ends, "run_id"), src.price_items(spark, data_dir)
+    late, in_time = pages.where("received_at > finished_at"), pages.where("received_at <= finished_at")
+    late_rates, published = (rate_ops.rates(p.drop("finished_at"), items, keep_copies=True) for p in (late, in_time))
+    return corrections.snapshot_corrections(late, late_rates, published, virtual_machines(spark, data_dir))
+
+
+# -- planning -----------------------------------------------------------------------------------
+
+def deployable_vm_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each subscription can deploy now, with prices and usable zones."""
+    latest, vms = planning.latest_finished_runs(src.refresh_runs(spark, data_dir)), virtual_machines(spark, data_dir)
+    prices = pricing.vm_pricing(latest, vms, _rates_of(spark, data_dir, latest, keep_copies=True))
+    return planning.deployable_vm_prices(latest, vms, prices)
+
+
+def retirement_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest staying size that can take the place of each retiring one."""
+    vms = virtual_machines(spark, data_dir).join(_finished(spark, data_dir).select("run_id"), "run_id", "left_semi")
+    return planning.retirement_replacements(vms, vm_pricing(spark, data_dir))
+
+
 # -- stored tables ------------------------------------------------------------------------------
 
 def refresh_run(spark: SparkSession, data_dir: str, warehouse: str | None = None, run_id: int | None = None) -> DataFrame:
@@ -354,6 +391,11 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     return refresh.current_rates_upsert(spark, data_dir, warehouse)
 
 
+def replay_rejected_pages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the sound items of rejected pages apart from the rates, and return the prices they add or raise."""
+    return refresh.replay_rejected_pages(spark, data_dir, warehouse)
+
+
 # -- VM size lineage and similarity -------------------------------------------------------------
 
 def parent_size_roots(spark: SparkSession, data_dir: str) -> DataFrame:

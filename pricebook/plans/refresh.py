@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook import schemas
-from pricebook.operators import pricing, rates as rate_ops, sku_tables
+from pricebook.operators import corrections, pricing, rates as rate_ops, sku_tables
 from pricebook.plans.runs import complete_crawl_runs, finished_runs
 from pricebook.sinks import warehouse as wh
 from pricebook.sources import tables as src
@@ -233,3 +234,20 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     wh.commit_version(spark, root, version, None, None)
     stored = spark.read.schema(CURRENT_RATES_SCHEMA).parquet(f"{root}/versions/{version}/current")
     return stored.select(*CURRENT_RATE_COLUMNS)
+
+
+def replay_rejected_pages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replay rejected price pages without their bad items; returns the prices this adds or raises.
+
+    Each replay writes two tables to a folder of its own that is never committed, so the stored rates and
+    prices stay as they are: ``replayed_rates``, and ``quarantined_items`` with the rules they break.
+    """
+    warehouse, version = warehouse or default_warehouse(spark, data_dir), f"replay-{uuid.uuid4().hex[:12]}"
+    pages, items = src.price_pages(spark, data_dir), src.price_items(spark, data_dir)
+    sound, bad = corrections.rejected_page_items(pages, items)
+    wh.stage_table(bad, warehouse, version, "quarantined_items")
+    replayed = spark.read.schema(sound.schema).parquet(wh.stage_table(sound, warehouse, version, "replayed_rates"))
+    done = finished_runs(src.refresh_runs(spark, data_dir)).select("run_id")
+    loaded = rate_ops.rates(pages.join(done, "run_id", "left_semi"), items, keep_copies=True)
+    vms = sku_tables.virtual_machines(src.sku_records(spark, data_dir))
+    return corrections.replayed_prices(replayed.join(done, "run_id", "left_semi"), loaded, vms)
