@@ -16,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,9 +42,11 @@ ENDS = {
     "option": {"option"}, "body": {"head"},
 }
 BORDERS = set("ul ol dl table article section main body html".split())
-# Elements that never hold an article's own text.
-CHROME = set("head nav footer aside form script style noscript template button select textarea dialog menu iframe svg canvas object audio video title xmp noembed noframes".split())
-# Words in class, id or role that mark the same.
+# Elements whose text is never an article's own.
+HIDDEN = set("head script style noscript template button select textarea dialog iframe svg canvas object audio video title xmp noembed noframes".split())
+# Elements beside an article, unless they turn out to be around it.
+CHROME = set("nav footer aside menu".split())
+# Words in class, id or role that mark the same; a word like "has-sidebar" may also sit on a wrapper of the whole page.
 CHROME_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promotion related search share sharing sidebar signup "
@@ -64,19 +67,57 @@ def _names(attributes: str) -> tuple[set[str], bool]:
     return words, hidden
 
 
-def page_pieces(source: str) -> Iterator[tuple[tuple[str, ...], int, bool, str]]:
+@dataclass
+class _Box:
+    """An element that may be chrome, or an article or main element."""
+
+    path: tuple[str, ...]
+    suspect: bool  # may be chrome
+    wrapper: bool  # and if so, may be a wrapper of the whole page: only its name or a form speaks against it
+    around: tuple[_Box, ...]  # the boxes that it is in, from the outside
+    shaded: bool  # it or a box around it may be chrome
+    prose: int = 0  # characters below it outside links
+
+
+def page_pieces(source: str, article: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], int, bool, str]]:
     """``(path, block, chrome, text)`` of every piece of text, and with no text of every element opened.
 
     ``path`` names the open elements, with their class words; pieces with one ``block`` number belong
     to one block.  Unclosed, crossed and cut-off tags are tolerated.
+
+    What is around the article isn't chrome, whatever its name: the element at the path ``article`` and
+    the page's largest article or main element free all elements around them.  On a page without such
+    an element outside all chrome, one that holds most of the prose isn't chrome by its name either.
     """
-    open_, path, dark, block, raw = [], (), [False], 0, None
+    pieces, boxes, total = [], [], 0
+    for path, block, hidden, inside, text in _pieces(source, boxes):
+        pieces.append((path, block, hidden, inside, text))
+        if text and not hidden and not any(map(_linked, path)):
+            size = len(text.strip())
+            total += size
+            for box in inside:
+                box.prose += size
+    chrome = {id(b) for b in boxes if b.suspect}
+    if chrome:
+        articles = [b for b in boxes if not b.suspect and b.prose]
+        largest = max(articles, key=lambda b: b.prose, default=None)
+        free = list(largest.around) if largest else []
+        if all(b.shaded for b in articles):
+            free += [b for b in boxes if b.wrapper and 2 * b.prose > total]
+        free += [b for b in boxes if article[: len(b.path)] == b.path]
+        chrome -= set(map(id, free))
+    return [(path, block, hidden or any(id(b) in chrome for b in inside), text) for path, block, hidden, inside, text in pieces]
+
+
+def _pieces(source: str, boxes: list[_Box]) -> Iterator[tuple[tuple[str, ...], int, bool, tuple[_Box, ...], str]]:
+    """``(path, block, hidden, inside, text)``, with the boxes around each piece. New ones are added to ``boxes``."""
+    open_, path, dark, inside, block, raw = [], (), [False], [()], 0, None
     for m in _TAG.finditer(source):
         closing, name, attributes = m.groups()
         if name is None:
             text = m.group()
             if not raw and (text[0] != "<" or text == "<"):
-                yield path, block, dark[-1], text
+                yield path, block, dark[-1], inside[-1], text
             continue
         name = name.lower()
         if raw and not (closing and name == raw):
@@ -97,24 +138,35 @@ def page_pieces(source: str) -> Iterator[tuple[tuple[str, ...], int, bool, str]]
                 elif open_[i] in BORDERS:
                     break
         if keep < len(open_):
-            del open_[keep:], dark[keep + 1 :]
+            del open_[keep:], dark[keep + 1 :], inside[keep + 1 :]
             path = path[:keep]
         if closing:
             continue
         if name == "br":
-            yield path, block, dark[-1], " "
+            yield path, block, dark[-1], inside[-1], " "
         if name in VOID:
             continue
         words, hidden = _names(attributes) if attributes else (set(), False)
         site_header = name == "header" and not ARTICLE_NAMES & set(open_)
         open_.append(name)
         path += (".".join([name, *sorted(words)[:6]]),)
-        structural = name in ("html", "body", "article", "main")
-        dark.append(dark[-1] or hidden or name in CHROME or site_header or (not structural and bool(words & CHROME_NAMES)))
-        yield path, block, dark[-1], ""
+        dark.append(dark[-1] or hidden or name in HIDDEN)
+        around = inside[-1]
+        named = name not in ("html", "body", "article", "main") and bool(words & CHROME_NAMES)
+        suspect = named or site_header or name in CHROME or name == "form"
+        if suspect or (name in ARTICLE_NAMES and not words & {"comment", "comments"}):
+            wrapper = suspect and not site_header and name not in CHROME
+            boxes.append(_Box(path, suspect, wrapper, around, suspect or bool(around and around[-1].shaded)))
+            around = (*around, boxes[-1])
+        inside.append(around)
+        yield path, block, dark[-1], around, ""
         raw = name if name in RAW and not attributes.endswith("/") else None
 
 
+def _linked(name: str) -> bool:
+    return name == "a" or name.startswith("a.")
+
+
 def _host(url: str | None) -> str | None:
     found = re.match(r"\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", url or "")
     return found[1].lower() if found else None
@@ -127,7 +179,7 @@ def _elements(source: str) -> dict[tuple[str, ...], list[int]]:
         if not text:
             found[path][0] += 1
         elif not chrome:
-            linked = any(p == "a" or p.startswith("a.") for p in path)
+            linked = any(map(_linked, path))
             for depth in range(1, len(path) + 1):
                 found[path[:depth]][2 if linked else 1] += len(text)
     return found
@@ -166,15 +218,17 @@ def host_templates(pages: DataFrame, prose_share: float = PROSE_SHARE) -> DataFr
 def article_text(source: str, article: str | None) -> str:
     """The blocks of text below the host's article element, joined by an empty line.
 
-    Without one (or on a page that lacks it): below the page's own article or main elements, else all.
+    Without one (or on a page that lacks it): below the page's own article or main elements if they hold
+    most of the text, else all.
     """
-    pieces = [(path, block, text) for path, block, chrome, text in page_pieces(source) if text and not chrome]
-    chosen = tuple(article.split("/")) if article else None
+    chosen = tuple(article.split("/")) if article else ()
+    pieces = [(path, block, text) for path, block, chrome, text in page_pieces(source, chosen) if text and not chrome]
     inside = [p for p in pieces if chosen and p[0][: len(chosen)] == chosen]
     if not any(t.strip() for _, _, t in inside):
         inside = [p for p in pieces if any(x.split(".")[0] in ARTICLE_NAMES for x in p[0])]
-    if not any(t.strip() for _, _, t in inside):
-        inside = pieces
+        # Teasers of other articles may be the only article elements.
+        if sum(len(t.strip()) for _, _, t in inside) <= PROSE_SHARE * sum(len(t.strip()) for _, _, t in pieces):
+            inside = pieces
     blocks: dict[int, list[str]] = {}
     for _, block, text in inside:
         blocks.setdefault(block, []).append(text)

@@ -41,6 +41,23 @@ def test_article_without_its_surroundings(spark):
     assert got[4].startswith("Café & bar {0}")
 
 
+WRAPPED = [
+    '<div class="content has-sidebar"><article><p>{0}</p></article><div class="sidebar"><p>Latest posts</p></div></div>',
+    '<form action="/"><main><p>{0}</p></main><input name="q"></form>',
+    '<form action="/"><div id="top"><p>{0}</p></div><div class="ad">Buy</div></form>',
+    '<div class="page with-banner"><div class="banner">Sale</div><p>{0}</p></div>',
+    '<header>Site<article><p>{0}</p></article>',
+    '<div class="story">{0}</div><aside><article>Another story</article></aside>',
+]
+
+
+@pytest.mark.parametrize("page", WRAPPED)
+def test_wrappers_named_like_chrome_keep_their_article(page):
+    text = "The mill by the river was rebuilt in spring, and the boats came back."
+    found = page_text.article_text(f"<html><body><nav><a href=/>Home</a></nav>{page.replace('{0}', text)}</body></html>", None)
+    assert text in found.split("\n\n") and not {"Home", "Latest posts", "Buy", "Sale", "Site"} & set(found.split("\n\n"))
+
+
 def test_quality_on_held_out_ratings(spark, data_root):
     folder = f"{data_root}/sf0.1"
     documents, grades = read_table(spark, folder, "documents"), quality.document_grades(read_table(spark, folder, "labels"))
