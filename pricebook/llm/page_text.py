@@ -1,10 +1,12 @@
 """Main text of web pages, found through the template that pages of one host share.
 
-Tokens are a page's elements, told apart by their path.  Two tokens whose counts agree on every page
-of a host have the same occurrence vector and belong to one class; the class of the page root is what
-each page has exactly once, and its elements, nested by path, are the template.  What varies is in the
-slots below them.  The slot that holds the article is chosen per host, and its text is extracted page
-by page, without the menus, adverts, forms and comments nested in it.
+Tokens are a page's elements, told apart by their path, and its blocks of text, told apart by path and
+wording.  Tokens found on the same pages of a host have the same occurrence vector and belong to one
+class.  The class of the page root is on every page; others are nested in it, such as the menu of a
+section.  A block of text that is on every page that has one of the elements around it belongs to the
+template and is left out.  What varies is in the slots.  The slot that holds the article is chosen per
+host if an element calls itself one; else all slots are kept.  Elements whose tag or name marks them as
+menus, adverts, forms or comments are left out as well, as their text may vary.
 
 Occurrence vectors are never written out: their hashes are combined page by page, so a host with a
 third of all pages costs one row per token and task.
@@ -15,8 +17,9 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +29,9 @@ from pricebook.llm.tables import read_table, sized, stored
 
 BROADCAST_HOSTS = 100_000  # templates sent to every executor at most; beyond, a shuffle join
 PROSE_SHARE = 0.5  # of a host's plain text that a slot must hold to count as the article
+# Text shared by fewer pages, or by a smaller share of a host's pages, may be that of near copies of one article.
+TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.1
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(?=/?[a-zA-Z])[^<]*\Z|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -172,75 +178,121 @@ def _host(url: str | None) -> str | None:
     return found[1].lower() if found else None
 
 
-def _elements(source: str) -> dict[tuple[str, ...], list[int]]:
-    """Per element path: how often it occurs, and the characters of plain and of linked text below it."""
-    found: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, _, chrome, text in page_pieces(source):
+def _blocks(pieces: Iterable[tuple[tuple[str, ...], int, str]]) -> Iterator[tuple[tuple[str, ...], str, int]]:
+    """``(path, text, linked)`` of every block with text: its element, its clean text, and how much of that is in links."""
+    blocks: dict[int, list[tuple[tuple[str, ...], str]]] = {}
+    for path, block, text in pieces:
+        blocks.setdefault(block, []).append((path, text))
+    for found in blocks.values():
+        text = _SPACE.sub(" ", html.unescape("".join(t for _, t in found))).strip()
+        if text:
+            path = found[0][0]
+            while path and path[-1].split(".")[0] in INLINE:
+                path = path[:-1]
+            yield path, text, min(len(text), sum(len(t.strip()) for p, t in found if any(map(_linked, p))))
+
+
+def _key(path: tuple[str, ...], text: str) -> int:
+    """Stands for a block of text at its place; never 0, which stands for the element itself."""
+    return int.from_bytes(blake2b(f"{'/'.join(path)}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
+
+
+def _page_tokens(source: str) -> tuple[int, dict[tuple[tuple[str, ...], int], list[int]]]:
+    """A hash of the page's whole text, and per token how often it occurs, and its plain and linked characters."""
+    found: dict[tuple[tuple[str, ...], int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    pieces, story = page_pieces(source), blake2b(digest_size=8)
+    for path, _, _, text in pieces:
         if not text:
-            found[path][0] += 1
-        elif not chrome:
-            linked = any(map(_linked, path))
-            for depth in range(1, len(path) + 1):
-                found[path[:depth]][2 if linked else 1] += len(text)
-    return found
+            found[path, 0][0] += 1
+    for path, text, linked in _blocks((path, block, text) for path, block, chrome, text in pieces if text and not chrome):
+        story.update(text.encode("utf-8", "replace"))
+        own = found[path, _key(path, text)]
+        own[0] += 1
+        for counts in (own, *(found[path[:depth], 0] for depth in range(1, len(path) + 1))):
+            counts[1] += len(text) - linked
+            counts[2] += linked
+    return int.from_bytes(story.digest(), "little", signed=True), found
+
+
+_TOKENS = "host string, path string, text long, page_id long, story long, times long, plain long, linked long"
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["host", "path", "page_id", "times", "plain", "linked"]
+    names = [c.split()[0] for c in _TOKENS.split(", ")]
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part, rows = batch.slice(at, 500), []
             for page, url, source in zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "html"))):
                 host = _host(url)
                 if host is not None:
-                    rows += [(host, "/".join(path), page, *counts) for path, counts in _elements(source or "").items() if counts[0]]
-            columns = list(zip(*rows)) or [[]] * 6
+                    story, found = _page_tokens(source or "")
+                    rows += [(host, "/".join(path), text, page, story, *counts) for (path, text), counts in found.items() if counts[0]]
+            columns = list(zip(*rows)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if i < 2 else pa.int64()) for i, c in enumerate(columns)], names)
 
 
 def host_templates(pages: DataFrame, prose_share: float = PROSE_SHARE) -> DataFrame:
-    """``host, article``: the path of the template element whose slot holds a host's articles, if there is one."""
-    tokens = pages.select("page_id", "url", "html").mapInArrow(_tokens, "host string, path string, page_id long, times long, plain long, linked long")
-    vector = F.bit_xor(F.xxhash64("page_id", "times")).alias("vector")
-    classes = stored(tokens.groupBy("host", "path").agg(vector, F.sum("plain").alias("plain"), F.sum("linked").alias("linked")), "classes")
-    root = classes.where("path not like '%/%'").groupBy("host").agg(F.max_by(F.struct("vector", "plain"), "plain").alias("root"))
-    template = classes.join(root, "host").where("vector = root.vector")
+    """``host, article, texts``: the path of the element whose slot holds a host's articles, if there is one, and
+    the keys of the blocks of text that belong to its template."""
+    tokens = pages.select("page_id", "url", "html").mapInArrow(_tokens, _TOKENS)
+    classes = tokens.groupBy("host", "path", "text").agg(
+        F.bit_xor(F.xxhash64("page_id")).alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"),
+        F.min("story").alias("story"), F.max("story").alias("other"), F.sum("plain").alias("plain"), F.sum("linked").alias("linked"),
+    )
+    # Text that only copies of one page share is their own.
+    classes = stored(classes.where((F.col("text") == 0) | ((F.col("pages") >= TEMPLATE_PAGES) & (F.col("story") != F.col("other")))), "classes")
+    elements = classes.where("text = 0")
+    root = F.max_by(F.struct("pages", "plain"), F.struct("pages", "plain")).alias("root")
+    root = sized(elements.where("path not like '%/%'").groupBy("host").agg(root), "roots", BROADCAST_HOSTS)
+    wide = F.col("pages") >= F.col("root.pages") * TEMPLATE_SHARE
+
+    # Every shared text with each element around it.
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    shared = classes.where("text <> 0").join(root, "host").where(wide)
+    shared = shared.select("host", "text", "vector", "pages", "plain", F.explode(above).alias("path"))
+    nested = shared.join(elements.select("host", "path", "vector", "pages"), ["host", "path", "vector", "pages"])
+    fixed = stored(nested.select("host", "text").distinct(), "template-texts")
+    texts = fixed.groupBy("host").agg(F.collect_list("text").alias("texts"))
+
+    # Slots are judged by what varies in them.
+    constant = shared.join(fixed, ["host", "text"], "left_semi").groupBy("host", "path").agg(F.sum("plain").alias("constant"))
+    varying = elements.join(constant, ["host", "path"], "left").withColumn("plain", F.col("plain") - F.coalesce("constant", F.lit(0)))
+    total = varying.where("path not like '%/%'").groupBy("host").agg(F.max("plain").alias("total"))
+    slots = varying.join(root, "host").join(sized(total, "totals", BROADCAST_HOSTS), "host").where(wide & (F.col("times") == 1))
     name = F.element_at(F.split("path", "/"), -1)
-    holds = (F.col("plain") >= F.col("root.plain") * prose_share) & (F.col("plain") > F.col("linked"))
-    named = F.split(name, "[.]")[0].isin(*ARTICLE_NAMES)
-    boxes = name.rlike(r"^(article|main|section|div|td|body)(\.|$)")
-    # An element that calls itself an article wins; else the outermost box, as nothing but chrome is left out of it.
-    depth = F.size(F.split("path", "/"))
-    best = F.max_by("path", F.struct(named.alias("named"), F.when(named, depth).otherwise(-depth).alias("depth"), "plain"))
-    return template.where(holds & boxes).groupBy("host").agg(best.alias("article"))
+    holds = (F.col("plain") >= F.col("total") * prose_share) & (F.col("plain") > F.col("linked"))
+    best = F.max_by("path", F.struct(F.size(F.split("path", "/")), "plain"))
+    article = slots.where(holds & F.split(name, "[.]")[0].isin(*ARTICLE_NAMES)).groupBy("host").agg(best.alias("article"))
+    return article.join(texts, "host", "full")
 
 
-def article_text(source: str, article: str | None) -> str:
-    """The blocks of text below the host's article element, joined by an empty line.
+def article_text(source: str, article: str | None, template: Container[int] = ()) -> str:
+    """The blocks of text below the host's article element that aren't in its ``template``, joined by an empty line.
 
-    Without one (or on a page that lacks it): below the page's own article or main elements if they hold
-    most of the text, else all.
+    Without an article element (or on a page that lacks it): below the page's own article or main
+    elements if they hold most of the text, else all.
     """
     chosen = tuple(article.split("/")) if article else ()
-    pieces = [(path, block, text) for path, block, chrome, text in page_pieces(source, chosen) if text and not chrome]
-    inside = [p for p in pieces if chosen and p[0][: len(chosen)] == chosen]
-    if not any(t.strip() for _, _, t in inside):
-        inside = [p for p in pieces if any(x.split(".")[0] in ARTICLE_NAMES for x in p[0])]
+    pieces = ((path, block, text) for path, block, chrome, text in page_pieces(source, chosen) if text and not chrome)
+    blocks = list(_blocks(pieces))
+    inside = [b for b in blocks if chosen and b[0][: len(chosen)] == chosen]
+    if template:
+        blocks, inside = ([b for b in x if _key(b[0], b[1]) not in template] for x in (blocks, inside))
+    if not inside:
+        inside = [b for b in blocks if any(x.split(".")[0] in ARTICLE_NAMES for x in b[0])]
         # Teasers of other articles may be the only article elements.
-        if sum(len(t.strip()) for _, _, t in inside) <= PROSE_SHARE * sum(len(t.strip()) for _, _, t in pieces):
-            inside = pieces
-    blocks: dict[int, list[str]] = {}
-    for _, block, text in inside:
-        blocks.setdefault(block, []).append(text)
-    clean = (_SPACE.sub(" ", html.unescape("".join(b))).strip() for b in blocks.values())
-    return "\n\n".join(b for b in clean if b)
+        if sum(len(b[1]) for b in inside) <= PROSE_SHARE * sum(len(b[1]) for b in blocks):
+            inside = blocks
+    return "\n\n".join(text for _, text, _ in inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            texts = [article_text(h or "", a) for h, a in zip(part.column("html").to_pylist(), part.column("article").to_pylist())]
+            rows = zip(*(part.column(c).to_pylist() for c in ("html", "article", "texts")))
+            texts = [article_text(h or "", a, frozenset(t or ())) for h, a, t in rows]
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -255,7 +307,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     templates = sized(host_templates(pages), "templates", BROADCAST_HOSTS)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", 1)).alias("host")
     joined = pages.select("page_id", "url", "html", host).join(templates, "host", "left")
-    return joined.select("page_id", "url", "html", "article").mapInArrow(_extract, "page_id long, url string, text string")
+    return joined.select("page_id", "url", "html", "article", "texts").mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def page_articles(spark, folder: str) -> DataFrame:

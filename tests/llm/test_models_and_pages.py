@@ -58,6 +58,16 @@ def test_wrappers_named_like_chrome_keep_their_article(page):
     assert text in found.split("\n\n") and not {"Home", "Latest posts", "Buy", "Sale", "Site"} & set(found.split("\n\n"))
 
 
+def test_text_shared_by_a_hosts_pages_is_left_out(spark):
+    menu = '<div class="top-links"><a href=/>Home</a> <a href=/shop>Shop</a></div><div class="left-col"><p>Try our new boots today.</p></div>'
+    section = '<div class="rivers"><p>All about rivers.</p></div>'
+    rows = [(i, f"https://a.example/{i}", f"<html><body>{menu}{section * (i % 2)}<div class=text><p>Story {i} begins.<p>It ends {i}.</div></body></html>") for i in range(12)]
+    copy = "<html><body><p>The same story.<p>On every page.</body></html>"
+    rows += [(20 + i, f"https://b.example/{i}", copy) for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} begins.\n\nIt ends {i}." for i in range(12)} | {20 + i: "The same story.\n\nOn every page." for i in range(12)}
+
+
 def test_quality_on_held_out_ratings(spark, data_root):
     folder = f"{data_root}/sf0.1"
     documents, grades = read_table(spark, folder, "documents"), quality.document_grades(read_table(spark, folder, "labels"))
