@@ -3,11 +3,14 @@
 Words and word pairs feed a sparse multinomial logistic regression that tells licence
 families from ordinary text.  It is trained here on the statements below and on ordinary paragraphs
 of the corpus.  A family counts only above a confidence that ordinary paragraphs held back from the
-training don't reach, and only if the paragraph shares enough wording with one of its statements.
+training don't reach, and only if the paragraph shares enough wording with one of its statements, or is a part of one, as in
+licence texts with short lines.
 """
 
 from __future__ import annotations
 
+from textwrap import wrap
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -19,9 +22,28 @@ from pricebook.llm.tables import read_table, stored
 
 ORDINARY_PARAGRAPHS = 4_000  # unlabelled paragraphs used for training and calibration at most
 FALSE_ALARMS = 0.001  # share of held-back ordinary paragraphs that may pass the confidence bound
-WORDING = 0.6  # share of a statement's word pairs that a paragraph must have
+WORDING = 0.6  # share of a statement's words and word pairs that a paragraph must have, or the statement of the paragraph's
+SHARED_TERMS = 3  # words and word pairs that the two must share at least
+
+# Names and short names of each licence family.
+NAMES = {
+    "agpl": (["GNU Affero General Public License", "GNU AGPL"], ["AGPL", "AGPLv3", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"]),
+    "apache": (["Apache License", "Apache License 2.0", "Apache Software License"], ["Apache", "Apache-2.0", "Apache 2.0"]),
+    "bsd": (["BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "New BSD License", "Simplified BSD License"], ["BSD", "BSD-3-Clause", "BSD-2-Clause"]),
+    "cc-by": (["Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"], ["CC BY", "CC BY 4.0", "CC-BY-3.0"]),
+    "cc-by-nc": (["Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial License"], ["CC BY-NC", "CC BY-NC 4.0", "CC-BY-NC-3.0"]),
+    "cc-by-sa": (["Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike License"], ["CC BY-SA", "CC BY-SA 4.0", "CC-BY-SA-3.0"]),
+    "cc0": (["CC0 1.0 Universal Public Domain Dedication", "Creative Commons Zero License"], ["CC0", "CC0-1.0", "CC0 1.0"]),
+    "gpl": (["GNU General Public License", "GNU General Public License v3.0", "GNU GPL"], ["GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GPL-2.0-only", "GPL-3.0-or-later"]),
+    "lgpl": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"], ["LGPL", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "LGPL-2.1-only", "LGPL-3.0-or-later"]),
+    "mit": (["MIT License", "MIT/Expat License"], ["MIT"]),
+    "mpl": (["Mozilla Public License", "Mozilla Public License 2.0"], ["MPL", "MPL-2.0", "MPL 2.0"]),
+}
+# Headings, sentences and tags that they stand in.
+_NAME_FORMS = ["{}", "Licensed under the {}.", "Released under the {}.", "License: {}", "This project is licensed under the terms of the {}, see the LICENSE file for details."]
+_SHORT_FORMS = ["SPDX-License-Identifier: {}", "License: {}", "{} License", "{} licensed", "Licensed under {}.", "Released under the {} license."]
 
-# Usual short statements of each licence family.
+# Usual statements without those, and paragraphs of the full licence texts and notices.
 STATEMENTS = {
     "agpl": ["Licensed under the GNU Affero General Public License.", "This program is free software under the GNU Affero General Public License, version 3."],
     "apache": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License.", "You may not use this file except in compliance with the License."],
@@ -35,6 +57,35 @@ STATEMENTS = {
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License.", "Licensed under the Mozilla Public License 2.0."],
 }
+_TEXTS = {
+    "agpl": ["Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding Source of your version."],
+    "apache": [
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "See the License for the specific language governing permissions and limitations under the License.",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "bsd": [
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+    ],
+    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "gpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see https://www.gnu.org/licenses/.",
+    ],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation."],
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ],
+    "mpl": ["If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+}
+for _family, (_names, _short) in NAMES.items():
+    STATEMENTS[_family] += _TEXTS.get(_family, []) + [f.format(n) for f in _NAME_FORMS for n in _names] + [f.format(n) for f in _SHORT_FORMS for n in _short]
 FAMILIES = sorted(STATEMENTS)
 _LEADS = ["", "Copyright 2020 The Authors. ", "Notice: ", "All files here: "]
 
@@ -62,10 +113,12 @@ def fit_licence_model(documents: DataFrame, ordinary: int = ORDINARY_PARAGRAPHS)
     """The classifier and its confidence bound. Class 0 is ordinary text."""
     spark = documents.sparkSession
     known = [(float(FAMILIES.index(f) + 1), lead + s) for f, own in STATEMENTS.items() for s in own for lead in _LEADS]
+    # Licence texts often come in short lines, each a paragraph of its own.
+    known += [(float(FAMILIES.index(f) + 1), line) for f, own in _TEXTS.items() for s in own for width in (60, 72, 80) for line in wrap(s, width)]
     plain = paragraphs(documents.where(~F.coalesce("text", F.lit("")).rlike("(?i)licen[sc]e|copyright|public domain|free software|CC BY")))
     plain = stored(plain.select("text").limit(ordinary).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(2)) == 0), "ordinary")
     rows = plain.where("not held").select(F.lit(0.0).alias("family"), "text").union(spark.createDataFrame(known, "family double, text string"))
-    weight = F.when(F.col("family") == 0, 1.0).otherwise(20.0)
+    weight = F.when(F.col("family") == 0, 1.0).otherwise(ordinary / len(known))
     rows = stored(_with_terms(rows).select("family", "terms", weight.alias("weight")).coalesce(1), "statements")
     # Terms of the statements tell licences from other text; all the rest would only cost time.
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(rows.where("family > 0"))
@@ -82,9 +135,11 @@ def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _wording(spark: SparkSession) -> DataFrame:
-    """Per family, the terms of each statement."""
-    rows = spark.createDataFrame([(f, s) for f in FAMILIES for s in STATEMENTS[f]], "family string, text string")
-    return _with_terms(rows).groupBy("family").agg(F.collect_list("terms").alias("statements"))
+    """Per family: the terms of each statement, and those that no other family's statements have."""
+    rows = stored(_with_terms(spark.createDataFrame([(f, s) for f in FAMILIES for s in STATEMENTS[f]], "family string, text string")), "wording")
+    own = rows.select("family", F.explode("terms").alias("term")).groupBy("term").agg(F.collect_set("family").alias("f")).where("size(f) = 1")
+    own = own.groupBy(F.col("f")[0].alias("family")).agg(F.collect_list("term").alias("own"))
+    return rows.groupBy("family").agg(F.collect_list("terms").alias("statements")).join(own, "family")
 
 
 def licence_statements(documents: DataFrame) -> DataFrame:
@@ -97,7 +152,8 @@ def licence_statements(documents: DataFrame) -> DataFrame:
     likely = F.array_position(F.col("scores"), F.array_max(F.slice("scores", 2, len(FAMILIES)))).cast("int") - 2
     found = _scores(model, paragraphs(documents)).where((1 - F.col("scores")[0]) > bound)
     found = found.select("doc_id", "number", "text", "terms", F.array(*map(F.lit, FAMILIES))[likely].alias("likely"), (1 - F.col("scores")[0]).alias("confidence"))
-    shared = F.exists("statements", lambda s: F.size(F.array_intersect(s, F.col("terms"))) >= WORDING * F.size(F.array_distinct(s)))
+    size = F.size(F.array_distinct("terms"))
+    shared = F.arrays_overlap("own", "terms") & F.exists("statements", lambda s: F.size(F.array_intersect(s, F.col("terms"))) >= F.greatest(F.lit(SHARED_TERMS), WORDING * F.least(size, F.size(F.array_distinct(s)))))
     wording = F.broadcast(_wording(documents.sparkSession).withColumnRenamed("family", "likely"))
     return found.join(wording, "likely").select("doc_id", "number", "text", F.when(shared, F.col("likely")).alias("family"), "confidence")
 

@@ -95,3 +95,28 @@ def licensed(spark):
 def test_licence_statements(licensed):
     assert len(licensed) == 304
     assert {i: r["families"] for i, r in licensed.items() if r["families"]} == {900: ["mit"], 901: ["apache"]}
+
+
+# Wordings that aren't among the known statements, but for the first three.
+FORMS = [
+    ("MIT License", "mit"),
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("License: MIT", "mit"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "gpl"),
+    ("# License: BSD-3-Clause, see LICENSE.txt", "bsd"),
+    ("Distributed under the terms of the Apache License 2.0", "apache"),
+    ("The photos are available under CC BY-SA 3.0.", "cc-by-sa"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "lgpl"),
+    ("   * Redistributions of source code must retain the above copyright notice,", "bsd"),
+    ("SPDX-License-Identifier: ISC", None),
+    ("Licensed under the Eclipse Public License 2.0", None),
+    ("He lost his driving licence in spring.", None),
+]
+
+
+def test_licence_forms(spark):
+    rows = [(i, f"The river {i} ran past old mills and the software of the town\nand nobody had seen the boats since spring {i}.") for i in range(300)]
+    rows += [(1000 + i, f"Intro.\n{text}\nMore.") for i, (text, _) in enumerate(FORMS)]
+    got = {r["doc_id"]: r["families"] for r in licences.document_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(text, got[1000 + i]) for i, (text, _) in enumerate(FORMS)] == [(text, [family] if family else []) for text, family in FORMS]
+    assert not any(got[i] for i in range(300))
