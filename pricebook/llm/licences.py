@@ -2,8 +2,8 @@
 
 Words and word pairs feed a sparse multinomial logistic regression that tells licence
 families from ordinary text.  It is trained here on the statements below and on ordinary paragraphs
-of the corpus.  A family counts only above a confidence that ordinary paragraphs held back from the
-training don't reach, and only if the paragraph shares enough wording with one of its statements, or is a part of one, as in
+of the corpus.  A family counts only above a confidence that hardly any of the ordinary paragraphs
+outside the training reaches, and only if the paragraph shares enough wording with one of its statements, or is a part of one, as in
 licence texts with short lines.
 """
 
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.tables import read_table, stored
 
-ORDINARY_PARAGRAPHS = 4_000  # unlabelled paragraphs used for training and calibration at most
-FALSE_ALARMS = 0.001  # share of held-back ordinary paragraphs that may pass the confidence bound
+ORDINARY_PARAGRAPHS = 4_000  # unlabelled paragraphs used for training at most
+FALSE_ALARMS = 0.001  # share of all ordinary paragraphs outside the training that may pass the confidence bound
 WORDING = 0.6  # share of a statement's words and word pairs that a paragraph must have, or the statement of the paragraph's
 SHARED_TERMS = 3  # words and word pairs that the two must share at least
 
@@ -43,6 +43,11 @@ NAMES = {
 _NAME_FORMS = ["{}", "Licensed under the {}.", "Released under the {}.", "License: {}", "This project is licensed under the terms of the {}, see the LICENSE file for details."]
 _SHORT_FORMS = ["SPDX-License-Identifier: {}", "License: {}", "{} License", "{} licensed", "Licensed under {}.", "Released under the {} license."]
 
+# Documents with these words give no examples of ordinary text.
+_LEGAL = r"(?i)licen[sc]e|copyright|public domain|free software|CC BY|redistribut|warrant(y|ies)|merchantab|hereby granted|the .software.\)"
+# Paragraphs that state a licence, if maybe an unknown one, are no ordinary text.
+_GRANT = r"(?i)\b(licen[sc]ed|released|distributed|available) under\b|\bSPDX-|\bpublic licen[sc]e\b|\ball rights reserved\b"
+
 # Usual statements without those, and paragraphs of the full licence texts and notices.
 STATEMENTS = {
     "agpl": ["Licensed under the GNU Affero General Public License.", "This program is free software under the GNU Affero General Public License, version 3."],
@@ -109,24 +114,39 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "")
 
 
-def fit_licence_model(documents: DataFrame, ordinary: int = ORDINARY_PARAGRAPHS) -> tuple[PipelineModel, float]:
-    """The classifier and its confidence bound. Class 0 is ordinary text."""
+def fit_licence_model(documents: DataFrame, ordinary: int = ORDINARY_PARAGRAPHS) -> tuple[PipelineModel, DataFrame]:
+    """The classifier, and the ordinary paragraphs (``text``) that it was trained on. Class 0 is ordinary text.
+
+    These are different texts with the smallest hashes, so neither the order of the input nor copies matter.
+    """
     spark = documents.sparkSession
     known = [(float(FAMILIES.index(f) + 1), lead + s) for f, own in STATEMENTS.items() for s in own for lead in _LEADS]
     # Licence texts often come in short lines, each a paragraph of its own.
     known += [(float(FAMILIES.index(f) + 1), line) for f, own in _TEXTS.items() for s in own for width in (60, 72, 80) for line in wrap(s, width)]
-    plain = paragraphs(documents.where(~F.coalesce("text", F.lit("")).rlike("(?i)licen[sc]e|copyright|public domain|free software|CC BY")))
-    plain = stored(plain.select("text").limit(ordinary).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(2)) == 0), "ordinary")
-    rows = plain.where("not held").select(F.lit(0.0).alias("family"), "text").union(spark.createDataFrame(known, "family double, text string"))
-    weight = F.when(F.col("family") == 0, 1.0).otherwise(ordinary / len(known))
+    plain = paragraphs(documents.where(~F.coalesce("text", F.lit("")).rlike(_LEGAL)))
+    # Half of all texts stay outside the training at least; of many, only few are sorted.
+    key, share = F.shiftrightunsigned(F.xxhash64("text"), 1), min(0.5, 4 * ordinary / max(1, plain.count()))
+    plain = plain.select("text", key.alias("key")).where(F.col("key") < int(share * 2**63)).distinct()
+    plain = stored(plain.orderBy("key", "text").limit(ordinary).select("text"), "ordinary")
+    rows = plain.select(F.lit(0.0).alias("family"), "text").union(spark.createDataFrame(known, "family double, text string"))
+    # A text without any term of the statements is ordinary, even if the corpus has no such example.
+    rows = rows.union(spark.createDataFrame([(0.0, "")], "family double, text string"))
+    weight = F.when(F.col("text") == "", ordinary / 4).when(F.col("family") == 0, 1.0).otherwise(ordinary / len(known))
     rows = stored(_with_terms(rows).select("family", "terms", weight.alias("weight")).coalesce(1), "statements")
     # Terms of the statements tell licences from other text; all the rest would only cost time.
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(rows.where("family > 0"))
     regression = LogisticRegression(labelCol="family", weightCol="weight", family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=60, standardization=False)
     model = Pipeline(stages=[vocabulary, regression]).fit(rows)
-    held = _scores(model, plain.where("held").select("text")).select((1 - F.col("scores")[0]).alias("p"))
-    bound = held.approxQuantile("p", [1 - FALSE_ALARMS], 0.0001)
-    return model, max(0.5, *bound)
+    return model, plain
+
+
+def confidence_bound(likely: DataFrame, n_ordinary: int, false_alarms: float = FALSE_ALARMS) -> float:
+    """The confidence that a share of ``false_alarms`` of all ordinary paragraphs exceeds, 0.5 at least.
+
+    ``likely`` holds the ``confidence`` of those of the ``n_ordinary`` that exceed 0.5; the others need no place in it.
+    """
+    n, allowed = likely.count(), false_alarms * n_ordinary
+    return likely.approxQuantile("confidence", [1 - allowed / n], 0.0001)[0] if n > allowed else 0.5
 
 
 def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -148,14 +168,23 @@ def licence_statements(documents: DataFrame) -> DataFrame:
     A paragraph is a line.  ``family`` is null where the classifier is sure of a licence but no known
     statement confirms which.  Null and blank texts have no paragraphs.  Extra columns are ignored.
     """
-    model, bound = fit_licence_model(documents)
+    model, trained = fit_licence_model(documents)
+    lines = paragraphs(documents)
     likely = F.array_position(F.col("scores"), F.array_max(F.slice("scores", 2, len(FAMILIES)))).cast("int") - 2
-    found = _scores(model, paragraphs(documents)).where((1 - F.col("scores")[0]) > bound)
+    found = _scores(model, lines).where((1 - F.col("scores")[0]) > 0.5)
     found = found.select("doc_id", "number", "text", "terms", F.array(*map(F.lit, FAMILIES))[likely].alias("likely"), (1 - F.col("scores")[0]).alias("confidence"))
     size = F.size(F.array_distinct("terms"))
-    shared = F.arrays_overlap("own", "terms") & F.exists("statements", lambda s: F.size(F.array_intersect(s, F.col("terms"))) >= F.greatest(F.lit(SHARED_TERMS), WORDING * F.least(size, F.size(F.array_distinct(s)))))
+    enough = lambda s: F.greatest(F.lit(SHARED_TERMS), WORDING * F.least(size, F.size(F.array_distinct(s))))
+    shared = F.arrays_overlap("own", "terms") & F.exists("statements", lambda s: F.size(F.array_intersect(s, F.col("terms"))) >= enough(s))
     wording = F.broadcast(_wording(documents.sparkSession).withColumnRenamed("family", "likely"))
-    return found.join(wording, "likely").select("doc_id", "number", "text", F.when(shared, F.col("likely")).alias("family"), "confidence")
+    found = found.join(wording, "likely").select("doc_id", "number", "text", F.when(shared, F.col("likely")).alias("family"), "confidence")
+    found = stored(found, "likely-statements")
+
+    trained = F.broadcast(trained)
+    states = F.col("family").isNotNull() | F.col("text").rlike(_GRANT)
+    n_ordinary = lines.count() - lines.join(trained, "text", "left_semi").count() - found.where(states).count()
+    bound = confidence_bound(found.where(~states).join(trained, "text", "left_anti"), n_ordinary)
+    return found.where(F.col("confidence") > bound)
 
 
 def document_licences(documents: DataFrame) -> DataFrame:

@@ -107,6 +107,7 @@ FORMS = [
     ("Distributed under the terms of the Apache License 2.0", "apache"),
     ("The photos are available under CC BY-SA 3.0.", "cc-by-sa"),
     ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "lgpl"),
+    ("of this software and associated documentation files (the \"Software\"), to deal", "mit"),
     ("   * Redistributions of source code must retain the above copyright notice,", "bsd"),
     ("SPDX-License-Identifier: ISC", None),
     ("Licensed under the Eclipse Public License 2.0", None),
@@ -120,3 +121,17 @@ def test_licence_forms(spark):
     got = {r["doc_id"]: r["families"] for r in licences.document_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(text, got[1000 + i]) for i, (text, _) in enumerate(FORMS)] == [(text, [family] if family else []) for text, family in FORMS]
     assert not any(got[i] for i in range(300))
+
+
+def test_licence_bound_counts_all_ordinary_text(spark):
+    # One source fills the first rows; the text that looks most like a licence comes last, next to a real one.
+    rows = [(i, "The same old line.") for i in range(5000)]
+    rows += [(5000 + i, f"Boat {i} left.\nThe driving licence of captain {i} is in the drawer.\nReleased under the MIT License.") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.licence_statements(documents).collect()
+    assert sum(r["family"] == "mit" for r in found) == 50 and sum(r["family"] is None for r in found) <= 5
+    _, trained = licences.fit_licence_model(documents)
+    _, again = licences.fit_licence_model(documents.orderBy(F.desc("doc_id")))
+    assert {r[0] for r in trained.collect()} == {r[0] for r in again.collect()}
+    scores = spark.range(501, 1001).select((F.col("id") / 1000).alias("confidence"))
+    assert abs(licences.confidence_bound(scores, 100_000) - 0.9) < 0.002 and licences.confidence_bound(scores, 1_000_000) == 0.5
