@@ -126,12 +126,13 @@ def _place(percent: int):
                 # Ahead of a shingle: what earlier parts offer, then its part's unshared ones, then shared ones in order.
                 alone = np.array(counts) - np.bincount(part, minlength=PARTS)
                 pos = np.arange(len(tokens)) + np.cumsum(alone)[part]
-                base = n - int(_required(n, percent))
+                fewest = int(_required(n, percent))  # no pair is asked for more matches than it must have
+                base = n - fewest
                 # Every meeting costs a row, and one in k a comparison at most: shared shingles come in runs, so
                 # pairs with one match mostly have several. A comparison costs about four rows. A set of the
                 # same size and order is met only up to half of what two similar ones have not in common.
                 half = n - int(np.ceil(2 * n * percent / (100 + percent) - 1e-9))
-                cost = [dfs[(pos < base + k) & (pos < half + k)].sum() * (1 + 4 / k) for k in range(1, MAX_MATCHES + 1)]
+                cost = [dfs[(pos < base + k) & (pos < half + k)].sum() * (1 + 4 / k) for k in range(1, min(MAX_MATCHES, fewest) + 1)]
                 keep = np.flatnonzero(pos < base + MAX_MATCHES)
                 one = np.ones(len(keep), np.int64)
                 rows.append((tokens[keep].view(np.int64), doc * one, n * one, pos[keep], np.maximum(1, pos[keep] - base + 1), (1 + int(np.argmin(cost))) * one))

@@ -194,3 +194,10 @@ def test_empty_tables_give_empty_results(spark):
 def test_digest_of_kept_text(spark, sf0001):
     r = repeated_passages.deduplicated_documents(spark, sf0001).where("n_words = n_removed").first()
     assert r is None or r["kept_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_small_sets_ask_for_no_more_matches_than_similar_ones_share():
+    # One very common shingle makes many matches cheap; at 75%, sets of four and three shingles share three.
+    tokens = [1, (1 << 62) + 1, 1 - (1 << 63), 1 - (1 << 62)]
+    rows = pa.RecordBatch.from_pylist([{"doc_id": 1, "n": 4, "offered": [1, 1, 1, 1], "tokens": tokens, "dfs": [1000, 2, 2, 2]}])
+    assert max(next(similar_documents._place(75)(iter([rows]))).column("k").to_pylist()) == 3
