@@ -20,7 +20,6 @@ from pricebook.llm.words import ALPHANUMERIC, BLANK_SEPARATED, chunks, hash_word
 
 BUCKETS = 1 << 20  # hashed features
 FIT_ROWS = 20_000  # rated documents that the model is fitted on at most
-FIT_FEATURES = 2_000  # hashed features taken from each of them at most, the ones with the smallest hashes
 MIN_DOCUMENTS = 5  # a feature of fewer rated documents gets no weight
 SHAPE_STEPS = 8
 
@@ -110,8 +109,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         features, first = text_features(batch.column("text"))
         lists = [features[a:b] for a, b in zip(first[:-1], first[1:])]
-        if any(len(x) > FIT_FEATURES for x in lists):
-            lists = [x if len(x) <= FIT_FEATURES else np.sort(x[np.argsort(mix64(x.astype(np.uint64)))[:FIT_FEATURES]]) for x in lists]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "features"])
 
 

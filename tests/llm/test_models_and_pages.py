@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,12 @@ def test_quality_on_held_out_ratings(spark, data_root):
     assert right[0] > 0.9 and right[1] > 0.93
 
 
+def test_quality_is_fitted_on_all_features_of_a_text():
+    rows = pa.RecordBatch.from_pylist([{"doc_id": 1, "text": " ".join(f"word{i}" for i in range(5000))}])
+    features, _ = quality.text_features(rows.column("text"))
+    assert next(quality._extract(iter([rows]))).column("features").to_pylist() == [features.tolist()] and len(features) > 4900
+
+
 def test_quality_without_ratings_or_text(spark):
     documents = spark.createDataFrame([(1, None), (2, ""), (3, "word")], "doc_id long, text string")
     model = quality.fit_quality_model(documents, spark.createDataFrame([], "doc_id long, grade int"))
