@@ -155,35 +155,46 @@ def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _wording(spark: SparkSession) -> DataFrame:
-    """Per family: the terms of each statement, and those that no other family's statements have."""
+    """Per family: the terms of each statement, those that no other family's statements have, and which of these its names have."""
     rows = stored(_with_terms(spark.createDataFrame([(f, s) for f in FAMILIES for s in STATEMENTS[f]], "family string, text string")), "wording")
     own = rows.select("family", F.explode("terms").alias("term")).groupBy("term").agg(F.collect_set("family").alias("f")).where("size(f) = 1")
     own = own.groupBy(F.col("f")[0].alias("family")).agg(F.collect_list("term").alias("own"))
+    names = _with_terms(spark.createDataFrame([(f, " ".join(n for own in NAMES[f] for n in own)) for f in FAMILIES], "family string, text string"))
+    own = own.join(names.select("family", F.col("terms").alias("named")), "family")
+    own = own.select("family", "own", F.array_intersect("own", "named").alias("own_names"))
     return rows.groupBy("family").agg(F.collect_list("terms").alias("statements")).join(own, "family")
 
 
 def licence_statements(documents: DataFrame) -> DataFrame:
-    """``doc_id, number, text, family, confidence``: paragraphs that state a licence.
+    """``doc_id, number, text, families, confidence``: paragraphs that state a licence, or several.
 
-    A paragraph is a line.  ``family`` is null where the classifier is sure of a licence but no known
+    A paragraph is a line.  ``families`` is empty where the classifier is sure of a licence but no known
     statement confirms which.  Null and blank texts have no paragraphs.  Extra columns are ignored.
     """
     model, trained = fit_licence_model(documents)
     lines = paragraphs(documents)
-    likely = F.array_position(F.col("scores"), F.array_max(F.slice("scores", 2, len(FAMILIES)))).cast("int") - 2
     found = _scores(model, lines).where((1 - F.col("scores")[0]) > 0.5)
-    found = found.select("doc_id", "number", "text", "terms", F.array(*map(F.lit, FAMILIES))[likely].alias("likely"), (1 - F.col("scores")[0]).alias("confidence"))
+    likely = F.array_position(F.col("scores"), F.array_max(F.slice("scores", 2, len(FAMILIES)))).cast("int") - 2
+    likely = F.array(*map(F.lit, FAMILIES))[likely].alias("likely")
+    found = found.select("doc_id", "number", "text", "terms", likely, (1 - F.col("scores")[0]).alias("confidence"))
+    found = stored(found.withColumn("line", F.monotonically_increasing_id()), "likely-statements")
     size = F.size(F.array_distinct("terms"))
     enough = lambda s: F.greatest(F.lit(SHARED_TERMS), WORDING * F.least(size, F.size(F.array_distinct(s))))
     shared = F.arrays_overlap("own", "terms") & F.exists("statements", lambda s: F.size(F.array_intersect(s, F.col("terms"))) >= enough(s))
-    wording = F.broadcast(_wording(documents.sparkSession).withColumnRenamed("family", "likely"))
-    found = found.join(wording, "likely").select("doc_id", "number", "text", F.when(shared, F.col("likely")).alias("family"), "confidence")
-    found = stored(found, "likely-statements")
-
-    trained = F.broadcast(trained)
-    states = F.col("family").isNotNull() | F.col("text").rlike(_GRANT)
-    n_ordinary = lines.count() - lines.join(trained, "text", "left_semi").count() - found.where(states).count()
-    bound = confidence_bound(found.where(~states).join(trained, "text", "left_anti"), n_ordinary)
+    # A line may name several licences. The likeliest is compared, and each other one whose name has a term of its own in it.
+    wording = stored(_wording(documents.sparkSession), "families")
+    own = F.broadcast(wording.select("family", F.explode("own_names").alias("term")))
+    named = found.select("line", "terms", F.explode(F.array_distinct("terms")).alias("term")).join(own, "term").select("line", "terms", "family")
+    named = named.union(found.select("line", "terms", "likely")).distinct()
+    named = named.join(F.broadcast(wording), "family").where(shared).groupBy("line").agg(F.array_sort(F.collect_set("family")).alias("families"))
+    families = F.coalesce("families", F.array().cast("array<string>")).alias("families")
+    found = stored(found.join(named, "line", "left").select("doc_id", "number", "text", families, "confidence"), "statements-found")
+
+    key = F.xxhash64("text").alias("key")
+    trained = F.broadcast(trained.select(key))
+    states = (F.size("families") > 0) | F.col("text").rlike(_GRANT)
+    n_ordinary = lines.count() - lines.select(key).join(trained, "key", "left_semi").count() - found.where(states).count()
+    bound = confidence_bound(found.where(~states).select(key, "confidence").join(trained, "key", "left_anti"), n_ordinary)
     return found.where(F.col("confidence") > bound)
 
 
@@ -193,7 +204,7 @@ def document_licences(documents: DataFrame) -> DataFrame:
     Rows that share an id share their findings.
     """
     found = licence_statements(documents).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("family")).alias("families"), F.count("*").alias("n_statements"), F.count_if(F.col("family").isNull()).alias("n_unknown")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("families")))).alias("families"), F.count("*").alias("n_statements"), F.count_if(F.size("families") == 0).alias("n_unknown")
     )
     none = F.lit(0).cast("long")
     return documents.select("doc_id").join(found, "doc_id", "left").select(

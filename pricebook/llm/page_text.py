@@ -4,8 +4,9 @@ Tokens are a page's elements, told apart by their path, and its blocks of text,
 wording.  Tokens found on the same pages of a host have the same occurrence vector and belong to one
 class.  The class of the page root is on every page; others are nested in it, such as the menu of a
 section.  A block of text that is on every page that has one of the elements around it belongs to the
-template and is left out.  What varies is in the slots.  The slot that holds the article is chosen per
-host if an element calls itself one; else all slots are kept.  Elements whose tag or name marks them as
+template and is left out, unless it is in the slot that holds the articles: headings recur there too.
+That slot is an element that calls itself an article, whose text is all that is kept, or else the
+smallest element that holds most of what varies, which is kept with all that varies around it.  Elements whose tag or name marks them as
 menus, adverts, forms or comments are left out as well, as their text may vary.
 
 Occurrence vectors are never written out: their hashes are combined page by page, so a host with a
@@ -30,7 +31,7 @@ from pricebook.llm.tables import read_table, sized, stored
 BROADCAST_HOSTS = 100_000  # templates sent to every executor at most; beyond, a shuffle join
 PROSE_SHARE = 0.5  # of a host's plain text that a slot must hold to count as the article
 # Text shared by fewer pages, or by a smaller share of a host's pages, may be that of near copies of one article.
-TEMPLATE_PAGES = 5
+TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.1
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(?=/?[a-zA-Z])[^<]*\Z|[^<]+|<""", re.S)
@@ -232,8 +233,8 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_templates(pages: DataFrame, prose_share: float = PROSE_SHARE) -> DataFrame:
-    """``host, article, texts``: the path of the element whose slot holds a host's articles, if there is one, and
-    the keys of the blocks of text that belong to its template."""
+    """``host, article, slot, texts``: the path of the element that calls itself a host's article, if there is one, of
+    the smallest element that holds most of what varies, and the keys of the blocks of text that belong to the template."""
     tokens = pages.select("page_id", "url", "html").mapInArrow(_tokens, _TOKENS)
     classes = tokens.groupBy("host", "path", "text").agg(
         F.bit_xor(F.xxhash64("page_id")).alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"),
@@ -262,25 +263,26 @@ def host_templates(pages: DataFrame, prose_share: float = PROSE_SHARE) -> DataFr
     slots = varying.join(root, "host").join(sized(total, "totals", BROADCAST_HOSTS), "host").where(wide & (F.col("times") == 1))
     name = F.element_at(F.split("path", "/"), -1)
     holds = (F.col("plain") >= F.col("total") * prose_share) & (F.col("plain") > F.col("linked"))
-    best = F.max_by("path", F.struct(F.size(F.split("path", "/")), "plain"))
-    article = slots.where(holds & F.split(name, "[.]")[0].isin(*ARTICLE_NAMES)).groupBy("host").agg(best.alias("article"))
+    named = F.when(F.split(name, "[.]")[0].isin(*ARTICLE_NAMES), F.col("path"))
+    size = F.struct(F.size(F.split("path", "/")), "plain")
+    article = slots.where(holds).groupBy("host").agg(F.max_by(named, F.when(named.isNotNull(), size)).alias("article"), F.max_by("path", size).alias("slot"))
     return article.join(texts, "host", "full")
 
 
-def article_text(source: str, article: str | None, template: Container[int] = ()) -> str:
-    """The blocks of text below the host's article element that aren't in its ``template``, joined by an empty line.
+def article_text(source: str, article: str | None, slot: str | None = None, template: Container[int] = ()) -> str:
+    """All blocks of text below the host's article element, joined by an empty line.
 
     Without an article element (or on a page that lacks it): below the page's own article or main
-    elements if they hold most of the text, else all.
+    elements if they hold most of the text, else all but those of the ``template`` outside the ``slot``.
     """
     chosen = tuple(article.split("/")) if article else ()
     pieces = ((path, block, text) for path, block, chrome, text in page_pieces(source, chosen) if text and not chrome)
     blocks = list(_blocks(pieces))
     inside = [b for b in blocks if chosen and b[0][: len(chosen)] == chosen]
-    if template:
-        blocks, inside = ([b for b in x if _key(b[0], b[1]) not in template] for x in (blocks, inside))
     if not inside:
         inside = [b for b in blocks if any(x.split(".")[0] in ARTICLE_NAMES for x in b[0])]
+        main = tuple(slot.split("/")) if slot else ("",)
+        blocks = [b for b in blocks if b[0][: len(main)] == main or _key(b[0], b[1]) not in template]
         # Teasers of other articles may be the only article elements.
         if sum(len(b[1]) for b in inside) <= PROSE_SHARE * sum(len(b[1]) for b in blocks):
             inside = blocks
@@ -291,8 +293,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            rows = zip(*(part.column(c).to_pylist() for c in ("html", "article", "texts")))
-            texts = [article_text(h or "", a, frozenset(t or ())) for h, a, t in rows]
+            rows = zip(*(part.column(c).to_pylist() for c in ("html", "article", "slot", "texts")))
+            texts = [article_text(h or "", a, s, frozenset(t or ())) for h, a, s, t in rows]
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -307,7 +309,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     templates = sized(host_templates(pages), "templates", BROADCAST_HOSTS)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", 1)).alias("host")
     joined = pages.select("page_id", "url", "html", host).join(templates, "host", "left")
-    return joined.select("page_id", "url", "html", "article", "texts").mapInArrow(_extract, "page_id long, url string, text string")
+    return joined.select("page_id", "url", "html", "article", "slot", "texts").mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def page_articles(spark, folder: str) -> DataFrame:

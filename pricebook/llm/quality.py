@@ -112,6 +112,22 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "features"])
 
 
+def _keep_features(known: np.ndarray):
+    """Drop all features but the known ones, of which there are ``BUCKETS`` at most."""
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[known] = True
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("features")
+            features = lists.flatten().to_numpy()
+            kept = wanted[features]
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(lists.value_lengths())])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features[kept]))], ["doc_id", "features"])
+
+    return keep
+
+
 def fit_quality_model(documents: DataFrame, ratings: DataFrame, n_grades: int = 3, fit_rows: int = FIT_ROWS) -> OrdinalModel:
     """Fit on at most ``fit_rows`` documents of ``ratings`` (``doc_id, grade``), those with the smallest id hashes.
 
@@ -119,8 +135,10 @@ def fit_quality_model(documents: DataFrame, ratings: DataFrame, n_grades: int =
     """
     chosen = ratings.where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     rated = documents.select("doc_id", "text").join(F.broadcast(stored(chosen, "ratings")), "doc_id")
-    found = rated.select("doc_id", "text").mapInArrow(_extract, _FEATURES)
-    table = found.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
+    found = stored(rated.select("doc_id", "text").mapInArrow(_extract, _FEATURES), "features")
+    often = found.select(F.explode("features").alias("f")).groupBy("f").count().where(F.col("count") >= MIN_DOCUMENTS)
+    table = found.mapInArrow(_keep_features(often.select("f").toArrow().column("f").to_numpy()), _FEATURES)
+    table = table.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
     if not table.num_rows:
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.arange(n_grades - 1, dtype=float))
     lists = table.column("features").combine_chunks()

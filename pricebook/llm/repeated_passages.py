@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricebook.llm.tables import read_table
 from pricebook.llm.words import BLANK_SEPARATED, chunks, hash_words, window_hashes
 
+CHUNK_WORDS = 1 << 20  # words looked at together: a window repeated among them is sent on once
 SLICE_WINDOWS = 1 << 21  # windows of the whole corpus that meet in one group, on average
 
 BUCKET_BYTES = 16 << 20  # text of documents that are stripped together
@@ -41,7 +42,7 @@ def document_windows(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 def _deal(width: int, slices: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_WORDS):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             hashes, row, _ = document_windows(batch.column("text"), width)
             if not len(hashes):
@@ -124,7 +125,7 @@ def _strip(width: int):
         order = np.argsort(holders, kind="stable")
         holders, hashes = holders[order], hashes[order]
         rows = documents.select(["doc_id", "text"]).to_batches()
-        out = [_strip_batch(batch, width, holders, hashes) for batch in chunks(iter(rows))]
+        out = [_strip_batch(batch, width, holders, hashes) for batch in chunks(iter(rows), CHUNK_WORDS)]
         return pa.Table.from_batches(out, out[0].schema if out else pa.schema(_KEPT_FIELDS))
 
     return strip

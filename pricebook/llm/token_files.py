@@ -29,6 +29,7 @@ ORC_OPTIONS = {
 }
 KNOWN_WORDS = 2_000_000  # words whose ids a Python worker remembers; then it starts anew
 _WORDS_AT_ONCE = 20_000
+CHUNK_WORDS = 1 << 18  # words encoded together; each distinct one of them is looked up once
 
 
 class WordEncoder:
@@ -121,7 +122,7 @@ def _encode(tokenizer: str, end_id: int):
         encoder = _encoders.setdefault(tokenizer, None) or WordEncoder(tokenizer)
         _encoders[tokenizer] = encoder
         part, start = TaskContext.get().partitionId(), 0
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_WORDS):
             ids, counts = encoder.encode(batch.column("text"), end_id)
             ends = np.cumsum(counts)
             n = batch.num_rows

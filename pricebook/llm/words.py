@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 16  # bytes hashed at once: bounds the scratch arrays, whatever a batch holds
-CHUNK_WORDS = 1 << 20  # words whose hashes are held and sorted together in one task
+CHUNK_WORDS = 1 << 17  # words whose hashes are held together in one task: a hundred bytes or so each
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20260105).integers(1, 1 << 63, 256, dtype=np.uint64)

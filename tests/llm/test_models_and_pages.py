@@ -69,6 +69,17 @@ def test_text_shared_by_a_hosts_pages_is_left_out(spark):
     assert got == {i: f"Story {i} begins.\n\nIt ends {i}." for i in range(12)} | {20 + i: "The same story.\n\nOn every page." for i in range(12)}
 
 
+@pytest.mark.parametrize("box", ["article", "div class=recipe"])
+def test_recurring_headings_stay_however_many_pages_a_host_has(spark, box):
+    menu = '<div class="top-links"><a href=/>Home</a></div><div class="left-col"><p>Try our new boots today.</p></div>'
+    recipe = "<h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} onions and a litre of stock.</p><h2>Method</h2><p>Boil for {0} minutes, then rest it.</p>"
+    page = f"<html><body>{menu}<{box}>{recipe}</{box.split()[0]}><div class=end><p>All rights with us.</p></div></body></html>"
+    rows = [(100 * n + i, f"https://{n}.example/{i}", page.replace("{0}", str(i))) for n in (3, 12) for i in range(n)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = "Soup {0}\n\nIngredients\n\n{0} onions and a litre of stock.\n\nMethod\n\nBoil for {0} minutes, then rest it."
+    assert got == {100 * n + i: wanted.replace("{0}", str(i)) for n in (3, 12) for i in range(n)}
+
+
 def test_quality_on_held_out_ratings(spark, data_root):
     folder = f"{data_root}/sf0.1"
     documents, grades = read_table(spark, folder, "documents"), quality.document_grades(read_table(spark, folder, "labels"))
@@ -116,6 +127,10 @@ FORMS = [
     ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "lgpl"),
     ("of this software and associated documentation files (the \"Software\"), to deal", "mit"),
     ("   * Redistributions of source code must retain the above copyright notice,", "bsd"),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache mit"),
+    ("Dual licensed under the MIT and GPL licenses.", "gpl mit"),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", "apache mit"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "agpl"),
     ("SPDX-License-Identifier: ISC", None),
     ("Licensed under the Eclipse Public License 2.0", None),
     ("He lost his driving licence in spring.", None),
@@ -126,7 +141,7 @@ def test_licence_forms(spark):
     rows = [(i, f"The river {i} ran past old mills and the software of the town\nand nobody had seen the boats since spring {i}.") for i in range(300)]
     rows += [(1000 + i, f"Intro.\n{text}\nMore.") for i, (text, _) in enumerate(FORMS)]
     got = {r["doc_id"]: r["families"] for r in licences.document_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [(text, got[1000 + i]) for i, (text, _) in enumerate(FORMS)] == [(text, [family] if family else []) for text, family in FORMS]
+    assert [(text, got[1000 + i]) for i, (text, _) in enumerate(FORMS)] == [(text, (families or "").split()) for text, families in FORMS]
     assert not any(got[i] for i in range(300))
 
 
@@ -136,7 +151,7 @@ def test_licence_bound_counts_all_ordinary_text(spark):
     rows += [(5000 + i, f"Boat {i} left.\nThe driving licence of captain {i} is in the drawer.\nReleased under the MIT License.") for i in range(50)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = licences.licence_statements(documents).collect()
-    assert sum(r["family"] == "mit" for r in found) == 50 and sum(r["family"] is None for r in found) <= 5
+    assert sum(r["families"] == ["mit"] for r in found) == 50 and sum(not r["families"] for r in found) <= 5
     _, trained = licences.fit_licence_model(documents)
     _, again = licences.fit_licence_model(documents.orderBy(F.desc("doc_id")))
     assert {r[0] for r in trained.collect()} == {r[0] for r in again.collect()}
