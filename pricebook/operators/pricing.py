@@ -81,9 +81,12 @@ def compat_columns(pricing: DataFrame) -> DataFrame:
     return pricing.select(*cols)
 
 
-def order_pricing(pricing: DataFrame) -> DataFrame:
-    """Presentation order: location, then name, ascending in binary order."""
-    return pricing.orderBy(F.col("location").asc_nulls_last(), F.col("name").asc_nulls_last())
+def order_pricing(pricing: DataFrame, *first: str) -> DataFrame:
+    """Presentation order: the ``first`` columns, if any, then location and name, ascending in binary order.
+
+    Spark sorts ranges of rows in parallel, so this holds for tables of any size.
+    """
+    return pricing.orderBy(*first, F.col("location").asc_nulls_last(), F.col("name").asc_nulls_last())
 
 
 def sku_region_prices(rates: DataFrame) -> DataFrame:

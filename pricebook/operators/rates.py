@@ -132,7 +132,7 @@ def page_verdicts(pages: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def rates(pages: DataFrame, items: DataFrame, keep_copies: bool = False) -> DataFrame:
+def rates(pages: DataFrame, items: DataFrame, keep_copies: bool = False, verdicts: DataFrame | None = None) -> DataFrame:
     """One typed rates row per item position of every accepted status-200 page.
 
     Repeated positions are copies (rows equal in page and position are equal in
@@ -143,13 +143,17 @@ def rates(pages: DataFrame, items: DataFrame, keep_copies: bool = False) -> Data
     page is very large).  Items are first restricted to the given status-200
     pages, so loading one run reads only that run's items past the scan.  No
     step ever gathers a whole page into one group.  ``keep_copies`` leaves the
-    copies in, for uses that only take maxima: then items aren't shuffled here
-    and columns that the use doesn't need are never read.
+    copies in, for uses that only take maxima: then items aren't shuffled here.
+    ``verdicts`` (``page_id, rejected``) spares the checks; then columns that the
+    use doesn't need are never read.
     """
     ok_pages = pages.where(F.col("status") == 200).select("page_id", "run_id")
     on_ok_pages = items.join(ok_pages.select("page_id"), "page_id", "left_semi")
     positions = on_ok_pages if keep_copies else on_ok_pages.distinct()
-    accepted = page_verdicts(ok_pages.withColumn("status", F.lit(200)), on_ok_pages).where(~F.col("_rejected"))
+    if verdicts is None:
+        accepted = page_verdicts(ok_pages.withColumn("status", F.lit(200)), on_ok_pages).where(~F.col("_rejected"))
+    else:
+        accepted = ok_pages.join(verdicts.where("rejected"), "page_id", "left_anti")
     return typed_rates(positions.join(accepted.select("page_id", "run_id"), "page_id")).select(*RATES_COLUMNS)
 
 

@@ -70,10 +70,16 @@ def _rates_of(spark: SparkSession, data_dir: str, run_ids: DataFrame, keep_copie
     return rate_ops.rates(pages, src.price_items(spark, data_dir), keep_copies)
 
 
-def vm_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve hourly prices per VM size and region, for every finished run."""
-    done = _finished(spark, data_dir)
-    return pricing.vm_pricing(done, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, done, keep_copies=True))
+def vm_pricing(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Twelve hourly prices per VM size and region, for every finished run.
+
+    With a ``warehouse``, the verdicts on pages are kept there, and only pages that are new are checked.
+    """
+    done, inputs = _finished(spark, data_dir), refresh.raw_inputs(spark, data_dir)
+    verdicts = refresh.stored_verdicts(spark, inputs, warehouse) if warehouse else None
+    pages = inputs["price_pages"].join(done.select("run_id"), "run_id", "left_semi")
+    rates = rate_ops.rates(pages, inputs["price_items"], keep_copies=True, verdicts=verdicts)
+    return pricing.vm_pricing(done, virtual_machines(spark, data_dir), rates)
 
 
 def sku_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,24 +298,14 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "refresh_runs": src.refresh_runs(spark, data_dir),
-        "sku_records": src.sku_records(spark, data_dir),
-        "price_pages": src.price_pages(spark, data_dir),
-        "price_items": src.price_items(spark, data_dir),
-    }
-
+def pricing_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Price measures that changed between a subscription's consecutive finished runs, from the stored history."""
+    return versions.pricing_changes(src.refresh_runs(spark, data_dir), refresh.vm_pricing_history(spark, data_dir, warehouse))
 
-def pricing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price measures that changed between a subscription's consecutive finished runs."""
-    history = refresh.pricing_snapshots(_inputs(spark, data_dir))
-    return versions.pricing_changes(src.refresh_runs(spark, data_dir), history)
 
-
-def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily Linux on-demand price index per region."""
-    return versions.daily_price_index(refresh.pricing_snapshots(_inputs(spark, data_dir)))
+def daily_price_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Daily Linux on-demand price index per region, from the stored history."""
+    return versions.daily_price_index(refresh.vm_pricing_history(spark, data_dir, warehouse))
 
 
 def meter_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +387,11 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     return refresh.current_rates_upsert(spark, data_dir, warehouse)
 
 
+def storage_cleanup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh every run, drop what later refreshes replaced, and count the rows of the stored tables."""
+    return refresh.storage_cleanup(spark, data_dir, warehouse)
+
+
 def replay_rejected_pages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the sound items of rejected pages apart from the rates, and return the prices they add or raise."""
     return refresh.replay_rejected_pages(spark, data_dir, warehouse)

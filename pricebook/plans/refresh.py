@@ -13,15 +13,17 @@ import hashlib
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook import schemas
 from pricebook.operators import corrections, pricing, rates as rate_ops, sku_tables
-from pricebook.plans.runs import complete_crawl_runs, finished_runs
+from pricebook.plans.runs import complete_crawl_runs, finished_runs, items_of_pages
+from pricebook.session import scratch_path
 from pricebook.sinks import warehouse as wh
-from pricebook.sources import tables as src
+from pricebook.sources import json_exports, tables as src
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +57,16 @@ def empty_inputs(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
+def raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four input tables of a data folder."""
+    return {name: src.read_table(spark, data_dir, name) for name in (src.REFRESH_RUNS, src.SKU_RECORDS, src.PRICE_PAGES, src.PRICE_ITEMS)}
+
+
 def build_tables(inputs: dict[str, DataFrame], run_ids: DataFrame) -> dict[str, DataFrame]:
     """Every refresh table of the runs in ``run_ids``, lazily, from raw inputs."""
     records = inputs["sku_records"].join(run_ids.select("run_id"), "run_id", "left_semi")
     pages = inputs["price_pages"].join(run_ids.select("run_id"), "run_id", "left_semi")
-    items = inputs["price_items"]
+    items = items_of_pages(pages, inputs["price_items"])
     out = {t: sku_tables.build_sku_table(records, schemas.SKU_SPECS[t]) for t in SKU_TABLES}
     out["rates"] = rate_ops.rates(pages, items)
     out["vm_pricing"] = pricing.vm_pricing(run_ids, out["virtual_machines"], out["rates"])
@@ -92,6 +99,27 @@ def _pick_run(runs: DataFrame, run_id: int | None):
     return rows[0] if rows else None
 
 
+def _store_run(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: str, run) -> None:
+    """Replace the stored tables with those of ``run`` and add its snapshot, in one commit."""
+    rid, run_ts = run["run_id"], run["started_at"]
+    run_ids = spark.createDataFrame([(rid,)], "run_id bigint")
+    version = wh.new_version(rid)
+    with wh.in_use(f"{warehouse.rstrip('/')}/versions/{version}"):
+        built = build_tables(inputs, run_ids)
+        # The typed tables and quarantines are independent: write them as concurrent
+        # Spark jobs, then price from the written tables (which cuts the lineage).
+        frames = {t: _with_id(_stamp(built[t], run_ts)) for t in (*SKU_TABLES, "rates")}
+        frames.update({t: _stamp(built[t], run_ts) for t in QUARANTINE_TABLES})
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            for done in [pool.submit(wh.stage_table, df, warehouse, version, t) for t, df in frames.items()]:
+                done.result()
+        staged = {t: spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/{t}") for t in ("virtual_machines", "rates")}
+        priced = _stamp(pricing.vm_pricing(run_ids, staged["virtual_machines"], staged["rates"]), run_ts)
+        priced = spark.read.parquet(wh.stage_table(priced, warehouse, version, "vm_pricing"))
+        snapshots = wh.stage_snapshots(priced, warehouse, version, [rid])
+        wh.commit_version(spark, warehouse, version, rid, run_ts, {r: (v, None) for r, v in snapshots.items()})
+
+
 def refresh_run(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, run_id: int | None = None
 ) -> DataFrame:
@@ -101,45 +129,110 @@ def refresh_run(
     fetch of its last page has no next link); otherwise nothing is replaced and
     an empty frame is returned.  Rerunning a run replaces its snapshot.
     """
-    warehouse = warehouse or default_warehouse(spark, data_dir)
-    inputs = {
-        "refresh_runs": src.refresh_runs(spark, data_dir),
-        "sku_records": src.sku_records(spark, data_dir),
-        "price_pages": src.price_pages(spark, data_dir),
-        "price_items": src.price_items(spark, data_dir),
-    }
-    empty = spark.createDataFrame([], schemas.VM_PRICING_HISTORY_SCHEMA)
+    warehouse, inputs = warehouse or default_warehouse(spark, data_dir), raw_inputs(spark, data_dir)
     run = _pick_run(inputs["refresh_runs"], run_id)
     if run is None:
         log.error("refresh failed: run %s not found", run_id)
-        return empty
-    rid, run_ts = run["run_id"], run["started_at"]
+        return spark.createDataFrame([], schemas.VM_PRICING_HISTORY_SCHEMA)
+    rid = run["run_id"]
     complete = complete_crawl_runs(inputs["refresh_runs"], inputs["price_pages"], inputs["sku_records"])
     if complete.where(F.col("run_id") == rid).limit(1).count() == 0:
         log.error("refresh of run %s failed: crawl incomplete or no SKU pull; tables unchanged", rid)
-        return empty
+        return spark.createDataFrame([], schemas.VM_PRICING_HISTORY_SCHEMA)
+    _store_run(spark, inputs, warehouse, run)
+    return wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA, [rid])
 
-    run_ids = spark.createDataFrame([(rid,)], "run_id bigint")
-    version = wh.new_version(rid)
-    built = build_tables(inputs, run_ids)
-    # The typed tables and quarantines are independent: write them as concurrent
-    # Spark jobs, then price from the written tables (which cuts the lineage).
-    frames = {t: _with_id(_stamp(built[t], run_ts)) for t in (*SKU_TABLES, "rates")}
-    frames.update({t: _stamp(built[t], run_ts) for t in QUARANTINE_TABLES})
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        for done in [pool.submit(wh.stage_table, df, warehouse, version, t) for t, df in frames.items()]:
-            done.result()
-    staged = {t: spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/{t}") for t in ("virtual_machines", "rates")}
-    priced = pricing.vm_pricing(run_ids, staged["virtual_machines"], staged["rates"])
-    wh.stage_table(_stamp(priced, run_ts), warehouse, version, "vm_pricing")
-    snapshot = spark.read.parquet(f"{warehouse.rstrip('/')}/versions/{version}/vm_pricing")
-    wh.commit_version(spark, warehouse, version, rid, run_ts)
-    wh.write_snapshots(snapshot, warehouse)
+
+def refresh_runs(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: str) -> list[int]:
+    """Refresh every run with a complete crawl, in the order in which they started; returns their ids.
+
+    Other runs are logged and change nothing.
+    """
+    order = inputs["refresh_runs"].select("run_id", "started_at").orderBy("started_at", "run_id").collect()
+    complete = complete_crawl_runs(inputs["refresh_runs"], inputs["price_pages"], inputs["sku_records"])
+    complete = {r["run_id"] for r in complete.select("run_id").collect()}
+    for run in order:
+        if run["run_id"] in complete:
+            _store_run(spark, inputs, warehouse, run)
+        else:
+            log.error("refresh of run %s failed: crawl incomplete or no SKU pull; tables unchanged", run["run_id"])
+    return [r["run_id"] for r in order if r["run_id"] in complete]
+
+
+def refresh_from_exports(spark: SparkSession, runs: DataFrame, exports: str, warehouse: str) -> DataFrame:
+    """Refresh every run from exported JSON files, and return their snapshots ordered by run, location and name.
+
+    ``runs`` is the table of refresh runs; ``exports`` is described in :mod:`pricebook.sources.json_exports`.
+    The files are parsed once, into Parquet tables under the checkpoint folder; all runs are then
+    refreshed from these as from stored inputs.
+    """
+    records, pages = json_exports.read_sku_exports(spark, f"{exports}/skus"), json_exports.scan_price_pages(spark, f"{exports}/pages")
+    nested = _parsed(pages, "pages")
+    inputs = {
+        "refresh_runs": runs,
+        "sku_records": _parsed(records, "sku-records"),
+        "price_pages": nested.drop("items", "page_file"),
+        "price_items": _parsed(json_exports.items_of_scanned_pages(nested), "price-items"),
+    }
+    refreshed = refresh_runs(spark, inputs, warehouse)
+    history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA, refreshed)
+    return pricing.order_pricing(history, "run_timestamp", "run_id")
+
+
+def _scratch(df: DataFrame, name: str) -> str:
+    """Write ``df`` under the checkpoint folder; returns its path."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
+def _parsed(df: DataFrame, name: str) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(_scratch(df, f"exports-{name}"))
+
+
+def clean_storage(spark: SparkSession, warehouse: str) -> None:
+    """Merge small files of the current tables, then remove replaced versions and leftovers. No row changes."""
+    wh.merge_small_files(spark, warehouse)
+    wh.remove_replaced(spark, warehouse)
+
+
+def stored_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``table_name, run_id, rows`` of the seven current tables and the history."""
     history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
-    return history.where(F.col("run_id") == rid)
+    tables = {t: wh.read_current(spark, warehouse, t) for t in STORED_TABLES} | {wh.HISTORY: history}
+    counts = [df.groupBy("run_id").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "run_id", "rows") for t, df in tables.items()]
+    return reduce(DataFrame.union, counts)
 
 
-def pricing_snapshots(inputs: dict[str, DataFrame], runs: DataFrame | None = None) -> DataFrame:
+def storage_cleanup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh all runs one after the other, clean up behind them, and count what is stored.
+
+    The default warehouse is one of its own, so that tables kept for other uses stay as they are.
+    """
+    warehouse = warehouse or f"{default_warehouse(spark, data_dir)}-daily"
+    if not refresh_runs(spark, raw_inputs(spark, data_dir), warehouse):
+        ensure_tables(spark, warehouse)
+    clean_storage(spark, warehouse)
+    return stored_rows(spark, warehouse)
+
+
+def stored_verdicts(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Which pages the rate load rejects, kept in the warehouse: each page's texts are checked once.
+
+    A page is judged again when it has got more items.  Only page ids are read to find out.
+    """
+    items = inputs["price_items"]
+    counts = items.groupBy("page_id").agg(F.count("*").alias("items"))
+    new = counts.join(wh.page_verdicts(spark, warehouse), ["page_id", "items"], "left_anti")
+    new = spark.read.schema("page_id bigint, items bigint").parquet(_scratch(new, "new-pages"))
+    if not new.isEmpty():
+        pages = inputs["price_pages"].join(new, "page_id", "left_semi")
+        judged = rate_ops.page_verdicts(pages, items_of_pages(new, items).join(new, "page_id", "left_semi"))
+        wh.add_page_verdicts(new.join(judged, "page_id").select("page_id", "items", F.col("_rejected").alias("rejected")), warehouse)
+    return wh.page_verdicts(spark, warehouse)
+
+
+def pricing_snapshots(inputs: dict[str, DataFrame], runs: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
     """vm_pricing rows of every finished run (or of ``runs`` among them), stamped with the run's start."""
     done = finished_runs(inputs["refresh_runs"])
     if runs is not None:
@@ -147,7 +240,7 @@ def pricing_snapshots(inputs: dict[str, DataFrame], runs: DataFrame | None = Non
     records = inputs["sku_records"]
     vms = sku_tables.virtual_machines(records)
     pages = inputs["price_pages"].join(done.select("run_id"), "run_id", "left_semi")
-    rates = rate_ops.rates(pages, inputs["price_items"], keep_copies=True)
+    rates = rate_ops.rates(pages, items_of_pages(pages, inputs["price_items"]), keep_copies=True, verdicts=verdicts)
     priced = pricing.vm_pricing(done, vms, rates)
     stamped = priced.join(done.select("run_id", F.col("started_at").alias("run_timestamp")), "run_id")
     cols = schemas.column_names(schemas.VM_PRICING_HISTORY_SCHEMA)
@@ -172,25 +265,21 @@ def input_digests(inputs: dict[str, DataFrame]) -> DataFrame:
 def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store a snapshot of every finished run and return them.
 
-    Each run's snapshot lands in its own partition, with a digest of the inputs
-    it was built from.  Only runs that are new, or whose inputs have changed
+    Each run's snapshot lands in a folder of its own, and the commit notes a digest of
+    the inputs it was built from.  Only runs that are new, or whose inputs have changed
     since (pages can land hours late), are built; other snapshots are not
     touched.  Snapshots of runs that never finished are not returned.
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
-    inputs = {
-        "refresh_runs": src.refresh_runs(spark, data_dir),
-        "sku_records": src.sku_records(spark, data_dir),
-        "price_pages": src.price_pages(spark, data_dir),
-        "price_items": src.price_items(spark, data_dir),
-    }
+    inputs = raw_inputs(spark, data_dir)
     changed = input_digests(inputs).join(wh.snapshot_inputs(spark, warehouse), ["run_id", "digest"], "left_anti").collect()
     if changed:
-        runs = spark.createDataFrame(changed, "run_id bigint, digest bigint")  # one row per run
-        wh.write_snapshots(pricing_snapshots(inputs, runs), warehouse)
-        wh.record_snapshot_inputs(runs, warehouse)
-    history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA)
-    return history.join(finished_runs(inputs["refresh_runs"]).select("run_id"), "run_id", "left_semi")
+        digests = {r["run_id"]: r["digest"] for r in changed}  # one row per run
+        runs = spark.createDataFrame(changed, "run_id bigint, digest bigint")
+        written = wh.stage_snapshots(pricing_snapshots(inputs, runs, stored_verdicts(spark, inputs, warehouse)), warehouse, wh.new_version(None), digests)
+        wh.commit_version(spark, warehouse, None, None, None, {r: (v, digests[r]) for r, v in written.items()})
+    finished = [r["run_id"] for r in finished_runs(inputs["refresh_runs"]).select("run_id").collect()]
+    return wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA, finished)
 
 
 CURRENT_RATES = "current_rates"
@@ -213,12 +302,7 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
 
     warehouse = warehouse or default_warehouse(spark, data_dir)
     root = f"{warehouse.rstrip('/')}/{CURRENT_RATES}"
-    inputs = {
-        "refresh_runs": src.refresh_runs(spark, data_dir),
-        "sku_records": src.sku_records(spark, data_dir),
-        "price_pages": src.price_pages(spark, data_dir),
-        "price_items": src.price_items(spark, data_dir),
-    }
+    inputs = raw_inputs(spark, data_dir)
     complete = complete_crawl_runs(inputs["refresh_runs"], inputs["price_pages"], inputs["sku_records"])
     crawl_rates = rate_ops.rates(inputs["price_pages"], inputs["price_items"]).join(
         complete.select("run_id", "started_at"), "run_id"

@@ -45,6 +45,16 @@ def crawl_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def items_of_pages(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` within the range of ids of ``pages``.
+
+    Page ids grow from crawl to crawl, so the scan of one run's items skips the files and row groups of
+    the others.  Items of other pages may remain; joins on the page drop them.
+    """
+    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
+    return items.where(F.lit(False)) if low is None else items.where(F.col("page_id").between(low, high))
+
+
 def complete_crawl_runs(runs: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
     """run_id, subscription_id and started_at of runs with a complete crawl and a SKU pull."""
     complete = crawl_status(runs, pages).where(F.col("complete")).select("run_id")

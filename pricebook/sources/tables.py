@@ -9,7 +9,6 @@ Catalyst prunes columns and pushes filters down into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 REFRESH_RUNS = "refresh_runs"
 SKU_RECORDS = "sku_records"
@@ -40,8 +39,3 @@ def price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICE_ITEMS)
-
-
-def successful_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page fetches with HTTP status 200; failed fetches carry no items."""
-    return price_pages(spark, data_dir).where(F.col("status") == 200)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricebook.plans import jobs
+from pricebook.plans import jobs, refresh
 
 ROW_LOCAL = ["virtual_machines", "disks", "hosts", "availability_sets", "snapshots", "sku_capabilities"]
 SAMPLE = ROW_LOCAL + ["rates", "vm_pricing", "sku_region_prices", "rejected_price_pages", "vm_rate_matches"]
@@ -39,3 +39,16 @@ def test_sku_scan_is_pruned_and_filtered(spark, sf0001):
 def test_capabilities_parsed_a_bounded_number_of_times(spark, sf0001):
     plan = _plan(jobs.virtual_machines(spark, sf0001))
     assert plan.count("from_json") <= 8
+
+
+def test_one_run_reads_the_range_of_its_own_pages(spark, sf0001):
+    inputs = refresh.raw_inputs(spark, sf0001)
+    run = inputs["refresh_runs"].orderBy("started_at").select("run_id").limit(1).collect()
+    low, high = inputs["price_pages"].where(f"run_id = {run[0][0]}").selectExpr("min(page_id)", "max(page_id)").first()
+    tables = refresh.build_tables(inputs, spark.createDataFrame(run, "run_id bigint"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plans = {name: _plan(tables[name]) for name in ("rates", "rejected_price_pages")}
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for plan in plans.values():
+        scans = [part for part in plan.split("FileScan parquet")[1:] if "item_no" in part.split("]")[0]]
+        assert scans and all(f"GreaterThanOrEqual(page_id,{low}), LessThanOrEqual(page_id,{high})" in scan for scan in scans)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from pricebook.plans import jobs, refresh
@@ -54,8 +57,6 @@ def test_current_rates_merge_is_idempotent(spark, sf001, scratch):
 
 
 def test_history_appends_only_missing_runs(spark, sf001, scratch):
-    import os
-
     jobs.vm_pricing_history(spark, sf001, warehouse=scratch).count()
     parts = sorted(p for p in os.listdir(f"{scratch}/vm_pricing_history") if p.startswith("run_id="))
     stamps = {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts}
@@ -63,21 +64,62 @@ def test_history_appends_only_missing_runs(spark, sf001, scratch):
     assert {p: sorted(os.listdir(f"{scratch}/vm_pricing_history/{p}")) for p in parts} == stamps
 
 
-def test_failed_refresh_keeps_previous_tables(spark, sf001, scratch, monkeypatch):
-    import pytest
-
-    jobs.refresh_run(spark, sf001, warehouse=scratch).count()
-    before = wh.current_version(spark, scratch)
-    rows_before = wh.read_current(spark, scratch, "vm_pricing").count()
-    real_stage = wh.stage_table
+@pytest.mark.parametrize("step", ["stage_table", "stage_snapshots", "commit_version"])
+def test_refresh_failing_at_any_step_changes_nothing(spark, sf0001, scratch, monkeypatch, step):
+    jobs.refresh_run(spark, sf0001, warehouse=scratch).count()
+    state = lambda: (wh.last_commit(spark, scratch), sorted(map(str, refresh.stored_rows(spark, scratch).collect())))
+    before, write, calls = state(), getattr(wh, step), []
 
-    def failing_stage(df, warehouse, version, table):
-        if table == "rates":
+    def failing(*args, **kwargs):
+        calls.append(step)
+        if step != "stage_table" or len(calls) == 4:
+            if step == "stage_snapshots":
+                write(*args, **kwargs)
             raise RuntimeError("storage unavailable")  # made up for the test: a write that fails midway
-        return real_stage(df, warehouse, version, table)
+        return write(*args, **kwargs)
 
-    monkeypatch.setattr(wh, "stage_table", failing_stage)
+    monkeypatch.setattr(wh, step, failing)
     with pytest.raises(RuntimeError):
-        jobs.refresh_run(spark, sf001, warehouse=scratch)
-    assert wh.current_version(spark, scratch) == before
-    assert wh.read_current(spark, scratch, "vm_pricing").count() == rows_before
+        jobs.refresh_run(spark, sf0001, warehouse=scratch)
+    assert calls and state() == before
+
+
+def test_history_forgets_the_rows_of_a_run_that_has_none_any_more(spark, sf0001, scratch):
+    inputs = refresh.raw_inputs(spark, sf0001)
+    rows = refresh.pricing_snapshots(inputs)
+    runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
+    for version, df in (("a", rows), ("b", rows.where(F.col("run_id") != runs[0]))):
+        wh.commit_version(spark, scratch, None, None, None, {r: (v, 1) for r, v in wh.stage_snapshots(df, scratch, version, runs).items()})
+    history = wh.read_history(spark, scratch, refresh.schemas.VM_PRICING_HISTORY_SCHEMA)
+    assert {r["run_id"] for r in history.select("run_id").distinct().collect()} == set(runs[1:])
+
+
+def test_cleanup_removes_only_what_nothing_needs(spark, sf0001, scratch):
+    folders = lambda: set(os.listdir(f"{scratch}/versions"))
+    jobs.refresh_run(spark, sf0001, warehouse=scratch).count()
+    with wh.open_tables(spark, scratch) as tables:
+        n, first = tables["rates"].count(), folders()
+        for _ in range(2):
+            jobs.refresh_run(spark, sf0001, warehouse=scratch).count()
+        os.makedirs(f"{scratch}/versions/of-another-process")
+        rows = sorted(map(str, refresh.stored_rows(spark, scratch).collect()))
+        refresh.clean_storage(spark, scratch)
+        assert tables["rates"].count() == n and first < folders() and len(folders()) == 3
+    refresh.clean_storage(spark, scratch)
+    left = folders()
+    assert len(left) == 2 and "of-another-process" in left and not first & left
+    assert sorted(map(str, refresh.stored_rows(spark, scratch).collect())) == rows
+    refresh.clean_storage(spark, scratch)
+    assert folders() == left
+
+
+def test_page_texts_are_checked_once(spark, sf0001, scratch):
+    rows = lambda df: sorted(map(str, df.collect()))
+    expected = rows(jobs.vm_pricing(spark, sf0001))
+    assert rows(jobs.vm_pricing(spark, sf0001, scratch)) == expected
+    again = jobs.vm_pricing(spark, sf0001, scratch)
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "meter_name" not in plan and "tier_minimum_units" not in plan and rows(again) == expected
+    files = os.listdir(f"{scratch}/page_verdicts")
+    jobs.vm_pricing(spark, sf0001, scratch)
+    assert os.listdir(f"{scratch}/page_verdicts") == files
