@@ -40,6 +40,16 @@ def document_windows(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return hashes[at], row[at], at
 
 
+_PRIME = 2**31 - 1
+
+
+def _spread(doc_id, parts: int):
+    """A part of 0 to ``parts`` - 1 for each id, even if ids come in steps. Takes numbers of numpy or a column of Spark."""
+    if isinstance(doc_id, np.ndarray):
+        return doc_id % _PRIME * 48271 % _PRIME % parts
+    return F.pmod(F.pmod(doc_id, F.lit(_PRIME)) * 48271, F.lit(_PRIME)) % parts
+
+
 def _deal(width: int, slices: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, CHUNK_WORDS):
@@ -58,6 +68,10 @@ def _deal(width: int, slices: int):
             out: dict[str, list] = {k: [] for k in ("slice", "done", "hashes", "holders", "doc_ids")}
             for done in (False, True):
                 h, d, p = (x[first != done] for x in (hashes, holder, place))
+                if done:  # known repeats needn't meet: dealt by document, one passage never fills a slice
+                    p = _spread(d, slices)
+                    order = np.argsort(p, kind="stable")
+                    h, d, p = h[order], d[order], p[order]
                 cuts = np.flatnonzero(np.diff(p)) + 1
                 for a, b in zip([0, *cuts], [*cuts, len(h)]):
                     if b > a:
@@ -100,7 +114,7 @@ def _settle(buckets: int):
             again[1:] = h[1:] == h[:-1]
             repeats.append((h[again], d[again]))
         h, d = (np.concatenate(x) for x in zip(*repeats))
-        bucket = d % buckets
+        bucket = _spread(d, buckets)
         order = np.lexsort((d, bucket))
         h, d, bucket = h[order], d[order], bucket[order]
         cuts = np.flatnonzero(np.diff(bucket)) + 1
@@ -182,7 +196,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13, slice_window
     text = documents.select("doc_id", "text")
     dealt = text.where("doc_id is not null").mapInArrow(_deal(width, slices), _SLICES)
     repeats = dealt.groupBy("slice").applyInArrow(_settle(buckets), _REPEATS)
-    text = text.withColumn("bucket", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("int"))
+    text = text.withColumn("bucket", F.coalesce(_spread(F.col("doc_id"), buckets), F.lit(0)).cast("int"))
     return text.groupBy("bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(
         _strip(width), "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string"
     )

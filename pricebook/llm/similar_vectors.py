@@ -3,7 +3,7 @@
 Random projections take each unit vector to eight dimensions, where it falls into a cell of the E8
 lattice, the densest packing there: near vectors mostly share a cell or sit in neighbouring ones.
 Several independent tables and a probe of the next cells make up for unlucky borders.  Vectors that
-meet in a cell are compared exactly.
+meet in a cell are compared exactly.  Equal vectors of a label go as one that counts for all of them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.blocks import STRIPE, block_pairs, pairs_in_stripes, smallest_reachable
-from pricebook.llm.tables import connected_components, read_table, stored
+from pricebook.llm.tables import connected_components, read_table, sized, stored
 from pricebook.llm.words import mix64
 
 TABLES = 5
@@ -88,8 +88,8 @@ def _hash(tables: int, similarity: float):
                 keys.append(key)
             keys = np.concatenate(keys, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id").take(pa.array(rows)), batch.column("embedding").take(pa.array(rows)), pa.array(list(keys), pa.list_(pa.int64()))],
-                ["vec_id", "embedding", "cells"],
+                [*(batch.column(c).take(pa.array(rows)) for c in ("vec_id", "embedding", "copies")), pa.array(list(keys), pa.list_(pa.int64()))],
+                ["vec_id", "embedding", "copies", "cells"],
             )
 
     return cells
@@ -125,12 +125,14 @@ def _link(similarity: float):
         block, own, count = table.column("block").to_numpy(), table.column("cell")[0].as_py(), np.zeros(len(ids), np.int64)
         order = np.argsort(ids, kind="stable")  # the smallest number is then the smallest id
         unit, ids, cells, block = unit[order], ids[order], cells[order], block[order]
+        copies = table.column("copies").to_numpy()[order]
         left, right, earlier = [], [], _earlier_cells(cells, own)
         for at, a, b in pairs_in_stripes(block, lambda i, j: unit[i:j] @ unit.T >= similarity):
             left.append(a)
             right.append(b)
             first = ~_met_before(earlier, at)[a - at, b]
-            count += np.bincount(a[first], minlength=len(ids)) + np.bincount(b[first], minlength=len(ids))
+            np.add.at(count, a[first], copies[b[first]])
+            np.add.at(count, b[first], copies[a[first]])
         a, b = np.concatenate(left), np.concatenate(right)
         name = smallest_reachable(len(ids), a, b)
         met = np.zeros(len(ids), bool)
@@ -150,7 +152,12 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, tables: int =
     rows that share an id should not occur.  Extra columns are ignored.
     """
     usable = vectors.select("vec_id", "embedding", F.col("label").cast("long").alias("label")).where("label is not null and embedding is not null")
-    placed = usable.mapInArrow(_hash(tables, similarity), f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cells array<bigint>")
+    same = [F.xxhash64("label", "embedding").alias("same_a"), F.xxhash64(F.lit(1), "label", "embedding").alias("same_b")]
+    one = F.min(F.struct("vec_id", "label", "embedding")).alias("one")
+    groups_of_equals = stored(usable.groupBy(*same).agg(one, F.count("*").alias("copies")), "distinct-vectors")
+    placed = groups_of_equals.select("one.*", "copies").mapInArrow(
+        _hash(tables, similarity), f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, copies long, cells array<bigint>"
+    )
     placed = stored(placed, "cells")
     cell = F.explode(F.array_distinct("cells")).alias("cell")
     dealt = block_pairs(placed.select("vec_id", cell), "cell", "vec_id")
@@ -158,7 +165,14 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, tables: int =
     met = stored(met, "vector-links")
     groups = connected_components(met.select(F.col("vec_id").alias("a"), F.col("to").alias("b"))).withColumnRenamed("id", "vec_id")
     links = met.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    out = vectors.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    found = placed.select("vec_id", "copies").join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    found = found.select(
+        F.col("vec_id").alias("one"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    ).where("n_links > 0")
+    equals = groups_of_equals.select("same_a", "same_b", F.col("one.vec_id").alias("one")).join(found, "one").drop("one")
+    linked = usable.select("vec_id", *same).join(sized(equals, "linked-vectors"), ["same_a", "same_b"]).drop("same_a", "same_b")
+    out = vectors.select("vec_id").join(linked, "vec_id", "left")
     out = out.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

@@ -27,6 +27,16 @@ def test_similar_vectors_match_all_pairs(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(300, 305))
 
 
+def test_thousands_of_equal_vectors_count_each_other(spark):
+    rng = np.random.default_rng(8)
+    one, other = rng.standard_normal((2, 16))
+    rows = [(i, one.tolist(), 1) for i in range(5, 5005)] + [(i, (one + 0.001).tolist(), 1) for i in range(6000, 6003)]
+    rows += [(7000, other.tolist(), 1), (7001, one.tolist(), 2), (7002, one.tolist(), None)] + [(i, [0.0] * 16, 1) for i in range(8000, 8010)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in similar_vectors.similar_vectors(table).collect()}
+    assert got == {i: (5002, 5, i == 5) if i < 7000 else (0, i, True) for i, *_ in rows}
+
+
 PAGE = """<html><head><title>T</title><script>var x = "</p><p>no";</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Caf&eacute; &amp; bar {0}</h1><p>First <b>bold</b>
  line {0}.<p>Second&nbsp;line<br>goes on.<aside>More</aside><div class="comments"><p>Nice!</p></div></article><footer>(c)</footer></body></html>"""
