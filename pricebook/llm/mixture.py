@@ -80,9 +80,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), ma
 
     Rows with a null id go.
     """
-    copies = mixture_copies(documents, weights, max_repeats, seed).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")).distinct()
-    again = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
-    return documents.join(sized(copies, "copies"), "doc_id").select(*documents.columns, again).drop("_copy")
+    times = "_copies"
+    while times in documents.columns:
+        times += "_"
+    copies = mixture_copies(documents, weights, max_repeats, seed).where("copies > 0").select("doc_id", F.col("copies").alias(times)).distinct()
+    again = F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))).alias(times)
+    return documents.join(sized(copies, "copies"), "doc_id").select(*documents.columns, again).drop(times)
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:
