@@ -92,3 +92,27 @@ def mixed_documents(spark, folder: str) -> DataFrame:
     """All ``documents`` mixed with source weights 1, 2, 3 in turn; ``taken`` counts words with repeats."""
     mix = mixture_copies(read_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def source_shares(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
+    """``source, words_before, share_before, words_after, share_after``: what mixing with ``weights`` makes of each source.
+
+    Words are runs of anything but Unicode white space; a null text has none.  A document that the mix
+    takes several times counts each time.  Shares are null if there are no words at all.  Only one row
+    per source is ever compared with the totals.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\p{IsWhite_Space}]+")), F.lit(0)).cast("long")
+    total = lambda rows, name: rows.groupBy("source").agg(F.sum("words").alias(name))
+    documents = documents.select("doc_id", "source", "text")
+    before = total(documents.select("source", words.alias("words")), "words_before")
+    after = total(mix_sources(documents, weights).select("source", words.alias("words")), "words_after")
+    both = before.alias("b").join(after.alias("a"), F.col("b.source").eqNullSafe(F.col("a.source")), "left")
+    both = both.select("b.source", "words_before", F.coalesce("words_after", F.lit(0)).alias("words_after"))
+    everything = Window.partitionBy()
+    share = lambda c: F.col(c) / F.nullif(F.sum(c).over(everything), F.lit(0))
+    return both.select("source", "words_before", share("words_before").alias("share_before"), "words_after", share("words_after").alias("share_after"))
+
+
+def mixture_report(spark, folder: str) -> DataFrame:
+    """Each source's share of the words of ``documents`` before and after mixing."""
+    return source_shares(read_table(spark, folder, "documents"))
