@@ -42,7 +42,7 @@ def cheapest_region_per_size(pricing: DataFrame) -> DataFrame:
     )
 
 
-def _per_os(pricing: DataFrame, fields: dict[str, str]) -> DataFrame:
+def by_os(pricing: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Unpivot the Linux and Windows measures into one row per group and OS."""
     rows = F.array(
         *[
@@ -55,7 +55,7 @@ def _per_os(pricing: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 def spot_discount(pricing: DataFrame) -> DataFrame:
     """How much cheaper spot is than on-demand per pricing group and OS."""
-    per_os = _per_os(pricing, {"on_demand": "on_demand_cost", "spot": "spot_cost"})
+    per_os = by_os(pricing, {"on_demand": "on_demand_cost", "spot": "spot_cost"})
     both = per_os.where((F.col("on_demand") > 0) & F.col("spot").isNotNull())
     return both.select(*GROUP, "os", "on_demand", "spot", (F.lit(1.0) - _ratio(F.col("spot"), F.col("on_demand"))).alias("discount"))
 
@@ -73,7 +73,7 @@ def windows_premium(pricing: DataFrame) -> DataFrame:
 
 def best_commitment_option(pricing: DataFrame) -> DataFrame:
     """Per pricing group and OS: the cheapest committed hourly price and its saving over on-demand."""
-    per_os = _per_os(pricing, {"on_demand": "on_demand_cost", **{c: c for c in COMMITMENTS}})
+    per_os = by_os(pricing, {"on_demand": "on_demand_cost", **{c: c for c in COMMITMENTS}})
     options = F.array(
         *[F.struct(F.col(c).alias("hourly"), F.lit(i).alias("rank"), F.lit(c).alias("option")) for i, c in enumerate(COMMITMENTS)]
     )

@@ -8,8 +8,9 @@ so its work grows with them; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebook.operators import analysis, catalogue, corrections, crawl, planning, pricing, rates as rate_ops, sizes, sku_tables, versions
+from pricebook.operators import analysis, catalogue, corrections, crawl, planning, pricing, purchasing, rates as rate_ops, sizes, sku_tables, versions
 from pricebook.plans import refresh
 from pricebook.plans.runs import complete_crawl_runs, finished_runs
 from pricebook.schemas import VIRTUAL_MACHINES
@@ -365,6 +366,33 @@ def retirement_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.retirement_replacements(vms, vm_pricing(spark, data_dir))
 
 
+def best_value_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines for which no other offers at least as much for at most the same price, per region and OS."""
+    return purchasing.best_value_sizes(refresh.written_once(vm_pricing(spark, data_dir), "priced-machines"))
+
+
+def commitment_plan(spark: SparkSession, data_dir: str, usage: DataFrame) -> DataFrame:
+    """How many machines to commit to per fleet and price of the latest finished run.
+
+    ``usage`` has one row ``fleet, used_at`` for every machine and hour that it runs.
+    """
+    order = [F.col("started_at").desc(), F.col("run_id").desc()]
+    latest = _finished(spark, data_dir).orderBy(*order).limit(1)
+    prices = pricing.vm_pricing(latest, virtual_machines(spark, data_dir), _rates_of(spark, data_dir, latest, keep_copies=True))
+    return purchasing.commitment_plan(usage, analysis.best_commitment_option(prices))
+
+
+def purchase_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What one machine would have cost under each purchase option, from the stored history."""
+    return purchasing.purchase_backtest(src.refresh_runs(spark, data_dir), refresh.vm_pricing_history(spark, data_dir, warehouse))
+
+
+def disk_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price of every managed disk size per region and redundancy, for every finished run."""
+    done = _finished(spark, data_dir)
+    return purchasing.disk_pricing(done, disks(spark, data_dir), _rates_of(spark, data_dir, done, keep_copies=True))
+
+
 # -- stored tables ------------------------------------------------------------------------------
 
 def refresh_run(spark: SparkSession, data_dir: str, warehouse: str | None = None, run_id: int | None = None) -> DataFrame:

@@ -167,12 +167,12 @@ def refresh_from_exports(spark: SparkSession, runs: DataFrame, exports: str, war
     refreshed from these as from stored inputs.
     """
     records, pages = json_exports.read_sku_exports(spark, f"{exports}/skus"), json_exports.scan_price_pages(spark, f"{exports}/pages")
-    nested = _parsed(pages, "pages")
+    nested = written_once(pages, "exports-pages")
     inputs = {
         "refresh_runs": runs,
-        "sku_records": _parsed(records, "sku-records"),
+        "sku_records": written_once(records, "exports-sku-records"),
         "price_pages": nested.drop("items", "page_file"),
-        "price_items": _parsed(json_exports.items_of_scanned_pages(nested), "price-items"),
+        "price_items": written_once(json_exports.items_of_scanned_pages(nested), "exports-price-items"),
     }
     refreshed = refresh_runs(spark, inputs, warehouse)
     history = wh.read_history(spark, warehouse, schemas.VM_PRICING_HISTORY_SCHEMA, refreshed)
@@ -186,8 +186,9 @@ def _scratch(df: DataFrame, name: str) -> str:
     return path
 
 
-def _parsed(df: DataFrame, name: str) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(_scratch(df, f"exports-{name}"))
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the checkpoint folder and read back, for plans that use it several times."""
+    return df.sparkSession.read.schema(df.schema).parquet(_scratch(df, name))
 
 
 def clean_storage(spark: SparkSession, warehouse: str) -> None:
