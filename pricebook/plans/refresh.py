@@ -256,11 +256,15 @@ def input_digests(inputs: dict[str, DataFrame]) -> DataFrame:
     done = finished_runs(inputs["refresh_runs"]).select("run_id", "started_at")
     records = inputs["sku_records"]
     skus = records.groupBy("run_id").agg(F.count("*").alias("skus"), F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).alias("sku_hash"))
+    digest = F.xxhash64("started_at", "skus", "sku_hash", "pages", "page_hash").alias("digest")
+    return done.join(skus, "run_id", "left").join(_page_digests(inputs), "run_id", "left").select("run_id", digest)
+
+
+def _page_digests(inputs: dict[str, DataFrame]) -> DataFrame:
+    """``run_id, pages, page_hash``: a hash over each run's pages and their item counts."""
     counts = inputs["price_items"].groupBy("page_id").agg(F.count("*").alias("items"))
     pages = inputs["price_pages"].join(counts, "page_id", "left")
-    pages = pages.groupBy("run_id").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "status", "items")).alias("page_hash"))
-    digest = F.xxhash64("started_at", "skus", "sku_hash", "pages", "page_hash").alias("digest")
-    return done.join(skus, "run_id", "left").join(pages, "run_id", "left").select("run_id", digest)
+    return pages.groupBy("run_id").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "status", "items")).alias("page_hash"))
 
 
 def vm_pricing_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -290,14 +294,15 @@ CURRENT_RATES_SCHEMA = (
     "effective_start_date timestamp_ntz, page_id bigint, item_no int, first_seen timestamp_ntz, "
     "last_seen timestamp_ntz, listed_in_latest boolean"
 )
+MERGED_CRAWLS_SCHEMA = "run_id bigint, started_at timestamp_ntz, digest bigint"
 
 
 def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge every complete crawl, in run order, into the stored current-rate table.
+    """Merge every complete crawl, in run order, into the stored current-rate table, and return it.
 
-    The stored table is read, merged with the crawls and written as a new
-    version folder, then read back; merging the same crawls again leaves it
-    unchanged.
+    Each version of the table notes the crawls merged into it, with a digest of their pages.  Only the
+    items of new crawls are read and merged; without any, the table stays as it is.  If a merged crawl has
+    changed or gone, the table is built from all crawls again, since merging can't take a price back.
     """
     from pricebook.operators.versions import CURRENT_RATE_COLUMNS, merge_current_rates
 
@@ -305,18 +310,25 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     root = f"{warehouse.rstrip('/')}/{CURRENT_RATES}"
     inputs = raw_inputs(spark, data_dir)
     complete = complete_crawl_runs(inputs["refresh_runs"], inputs["price_pages"], inputs["sku_records"])
-    crawl_rates = rate_ops.rates(inputs["price_pages"], inputs["price_items"]).join(
-        complete.select("run_id", "started_at"), "run_id"
-    )
-    latest = wh.commits(spark, root).orderBy(F.col("committed_at").desc()).limit(1).collect()
-    if latest:
-        state = spark.read.schema(CURRENT_RATES_SCHEMA).parquet(f"{root}/versions/{latest[0]['version']}/current")
+    digest = F.xxhash64("started_at", "pages", "page_hash").alias("digest")
+    crawls = complete.join(_page_digests(inputs), "run_id").select("run_id", "started_at", digest).collect()  # one row per run
+
+    version = wh.current_version(spark, root)
+    merged = wh.read_or_empty(spark, f"{root}/versions/{version}/crawls", MERGED_CRAWLS_SCHEMA).collect() if version else []
+    if set(merged) <= set(crawls):
+        new = set(crawls) - set(merged)
     else:
-        state = spark.createDataFrame([], CURRENT_RATES_SCHEMA)
-    merged = merge_current_rates(state, crawl_rates, complete)
-    version = wh.new_version(None)
-    wh.stage_table(merged, root, version, "current")
-    wh.commit_version(spark, root, version, None, None)
+        merged, new = [], set(crawls)
+    if new or not merged:
+        state = wh.read_or_empty(spark, f"{root}/versions/{version}/current", CURRENT_RATES_SCHEMA) if merged else spark.createDataFrame([], CURRENT_RATES_SCHEMA)
+        runs = spark.createDataFrame(sorted(new), MERGED_CRAWLS_SCHEMA).select("run_id", "started_at")
+        pages = inputs["price_pages"].join(runs, "run_id", "left_semi")
+        rates = rate_ops.rates(pages, items_of_pages(pages, inputs["price_items"])).join(runs, "run_id")
+        noted = spark.createDataFrame(crawls, MERGED_CRAWLS_SCHEMA)
+        version = wh.new_version(None)
+        wh.stage_table(merge_current_rates(state, rates, noted), root, version, "current")
+        wh.stage_table(noted, root, version, "crawls")
+        wh.commit_version(spark, root, version, None, None)
     stored = spark.read.schema(CURRENT_RATES_SCHEMA).parquet(f"{root}/versions/{version}/current")
     return stored.select(*CURRENT_RATE_COLUMNS)
 

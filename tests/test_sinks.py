@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook.plans import jobs, refresh
+from pricebook.plans.runs import complete_crawl_runs
 from pricebook.sinks import warehouse as wh
 
 
@@ -123,3 +124,26 @@ def test_page_texts_are_checked_once(spark, sf0001, scratch):
     files = os.listdir(f"{scratch}/page_verdicts")
     jobs.vm_pricing(spark, sf0001, scratch)
     assert os.listdir(f"{scratch}/page_verdicts") == files
+
+
+def _merged_rows(spark, data_dir, warehouse):
+    return sorted(map(str, jobs.current_rates_upsert(spark, data_dir, warehouse=warehouse).collect()))
+
+
+def test_current_rates_merge_only_new_crawls(spark, sf001, scratch, monkeypatch):
+    inputs, first = refresh.raw_inputs(spark, sf001), f"{scratch}/first"
+    complete = complete_crawl_runs(inputs["refresh_runs"], inputs["price_pages"], inputs["sku_records"])
+    latest = complete.orderBy("started_at", "run_id").collect()[-1]["run_id"]
+    inputs["refresh_runs"].where(F.col("run_id") != latest).write.parquet(f"{first}/refresh_runs.parquet")
+    for name in ("sku_records", "price_pages", "price_items"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{first}/{name}.parquet")
+
+    priced = []  # runs whose pages were loaded
+    load = refresh.rate_ops.rates
+    monkeypatch.setattr(refresh.rate_ops, "rates", lambda pages, *a: priced.append({r["run_id"] for r in pages.select("run_id").distinct().collect()}) or load(pages, *a))
+    fewer = _merged_rows(spark, first, f"{scratch}/a")
+    both = _merged_rows(spark, sf001, f"{scratch}/a")
+    assert priced[1] == {latest} and latest not in priced[0]
+    assert _merged_rows(spark, sf001, f"{scratch}/a") == both and len(priced) == 2
+    assert _merged_rows(spark, sf001, f"{scratch}/b") == both != fewer
+    assert _merged_rows(spark, first, f"{scratch}/a") == fewer  # a crawl that is gone takes its prices along
