@@ -28,6 +28,22 @@ def block_pairs(rows: DataFrame, key: str, member: str, block_rows: int = BLOCK_
     return dealt.select(*rows.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
+def open_block_pairs(rows: DataFrame, key: str, member: str, settled: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Like :func:`block_pairs`, but members that are ``settled`` only meet those that are not.
+
+    They have blocks of their own, and no pair of these is dealt: a group with few open members costs
+    one copy of each settled one, however many there are.
+    """
+    blocks = lambda state: F.ceil(F.count_if(F.col(settled) == state) / block_rows).cast("int")
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"), blocks(False).alias("open"), blocks(True).alias("closed"))
+    dealt = rows.join(counts.where("n > 1 and open > 0").drop("n"), key)
+    number = F.pmod(F.xxhash64(member, key), F.when(F.col(settled), F.col("closed")).otherwise(F.col("open"))).cast("int")
+    dealt = dealt.withColumn("block", number + F.when(F.col(settled), F.col("open")).otherwise(0))
+    met = F.when(F.col(settled), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    return dealt.select(*rows.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def pairs_in_stripes(block: np.ndarray, near) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Pairs a < b for which ``near(first, last)``, a matrix of rows against all, is true.
 

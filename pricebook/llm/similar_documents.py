@@ -7,9 +7,9 @@ documents, but more matches are asked for before a pair is compared in full.
 
 What keeps groups of thousands of near copies affordable is that only connected groups are asked
 for.  Equal sets are collapsed first.  Then each document is compared with a likely centre of its
-surroundings; documents around one centre are told apart by their short differences from it, block by
-block.  Afterwards only pairs that are not yet connected are looked for.  No link between different
-groups is lost, and no group is expanded into all its pairs.
+surroundings.  Those that it doesn't link are compared with all others around the same centre by
+their short differences from it, block by block.  Afterwards only pairs that are not yet connected
+are looked for.  No link between different groups is lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.blocks import block_pairs, pairs_in_stripes, smallest_reachable
+from pricebook.llm.blocks import open_block_pairs, pairs_in_stripes, smallest_reachable
 from pricebook.llm.tables import connected_components, read_table, sized, stored
 from pricebook.llm.words import BLANK_SEPARATED, chunks, hash_words, mix64, window_hashes
 
@@ -268,9 +268,10 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     fame = met.groupBy("b").agg(F.count("*").alias("fame"))
     centres = met.join(fame, "b").groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", F.struct("c", "b")), F.max_by("b", F.struct("fame", "b")))).alias("b"))
     compared = _compared(centres.select("a", F.explode("b").alias("b")), documents, size, percent)
-    around = compared.where("apart is not null").join(fame, "b").groupBy("a").agg(F.max_by(F.struct("b", "n", "apart"), F.struct("fame", "b")).alias("c"))
-    around = stored(around.select("a", F.col("c.b").alias("centre"), "c.n", "c.apart"), "around")
-    close = block_pairs(around, "centre", "a").groupBy("centre", "low", "high").applyInArrow(_link_around(percent), "a long, b long")
+    around = compared.where("apart is not null").join(fame, "b").groupBy("a").agg(F.max_by(F.struct("b", "n", "apart", "similar"), F.struct("fame", "b")).alias("c"))
+    around = stored(around.select("a", F.col("c.b").alias("centre"), "c.n", "c.apart", "c.similar"), "around")
+    # Documents linked to their centre are in one group already: only the others are compared.
+    close = open_block_pairs(around, "centre", "a", "similar").groupBy("centre", "low", "high").applyInArrow(_link_around(percent), "a long, b long")
     links = stored(compared.where("similar").select("a", "b").union(close), "near")
     known = stored(connected_components(links), "near_groups")
 
