@@ -271,7 +271,9 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     around = compared.where("apart is not null").join(fame, "b").groupBy("a").agg(F.max_by(F.struct("b", "n", "apart", "similar"), F.struct("fame", "b")).alias("c"))
     around = stored(around.select("a", F.col("c.b").alias("centre"), "c.n", "c.apart", "c.similar"), "around")
     # Documents linked to their centre are in one group already: only the others are compared.
-    close = open_block_pairs(around, "centre", "a", "similar").groupBy("centre", "low", "high").applyInArrow(_link_around(percent), "a long, b long")
+    # Each pair of blocks is a task's work of its own, so a large centre is spread by more than its id.
+    dealt = open_block_pairs(around, "centre", "a", "similar").repartition("centre", "low", "high")
+    close = dealt.groupBy("centre", "low", "high").applyInArrow(_link_around(percent), "a long, b long")
     links = stored(compared.where("similar").select("a", "b").union(close), "near")
     known = stored(connected_components(links), "near_groups")
 
