@@ -29,13 +29,16 @@ ITEM_FIELDS = PRICE_ITEMS_SCHEMA.split(", ", 1)[1]
 LANDED_PAGE_SCHEMA = PRICE_PAGES_SCHEMA + f", items array<struct<item_no int, {ITEM_FIELDS.split(', ', 1)[1]}>>"
 
 
-def read_landed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of landed page rows, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_landed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of landed page rows, oldest files first.
+
+    With None, each batch takes all files that have landed since the last one: use it where pages
+    land in many files at once, which have no order among them.
+    """
+    reader = spark.readStream.schema(LANDED_PAGE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def split_pages(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
