@@ -147,3 +147,13 @@ def test_current_rates_merge_only_new_crawls(spark, sf001, scratch, monkeypatch)
     assert _merged_rows(spark, sf001, f"{scratch}/a") == both and len(priced) == 2
     assert _merged_rows(spark, sf001, f"{scratch}/b") == both != fewer
     assert _merged_rows(spark, first, f"{scratch}/a") == fewer  # a crawl that is gone takes its prices along
+
+
+def test_several_runs_are_refreshed_in_one_commit(spark, sf001, scratch):
+    inputs = refresh.raw_inputs(spark, sf001)
+    runs = refresh.refresh_runs(spark, inputs, f"{scratch}/all")
+    assert len(runs) > 1 and wh.commits(spark, f"{scratch}/all").count() == 1
+    for run in runs:
+        jobs.refresh_run(spark, sf001, f"{scratch}/each", run)
+    state = lambda warehouse: sorted(map(str, refresh.stored_rows(spark, warehouse).collect()))
+    assert state(f"{scratch}/all") == state(f"{scratch}/each")
