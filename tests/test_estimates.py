@@ -68,3 +68,8 @@ def test_size_clusters_cover_every_size_once(spark, sf001):
     assert clusters.count() == clusters.select("name").distinct().count() >= sizes
     per_cluster = {r["cluster"]: r["cluster_sizes"] for r in clusters.select("cluster", "cluster_sizes").distinct().collect()}
     assert sum(per_cluster.values()) == clusters.count()
+
+
+def test_price_model_prices_the_machines_once(spark, sf0001):
+    plan = jobs.on_demand_price_model(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "arm_sku_name" not in plan
