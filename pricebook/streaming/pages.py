@@ -29,13 +29,18 @@ ITEM_FIELDS = PRICE_ITEMS_SCHEMA.split(", ", 1)[1]
 LANDED_PAGE_SCHEMA = PRICE_PAGES_SCHEMA + f", items array<struct<item_no int, {ITEM_FIELDS.split(', ', 1)[1]}>>"
 
 
-def read_landed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_landed_pages(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """A stream of landed page rows, oldest files first.
 
-    With None, each batch takes all files that have landed since the last one: use it where pages
-    land in many files at once, which have no order among them.
+    With ``max_files_per_trigger`` None, each batch takes all files that have landed since the last one:
+    use it where pages land in many files at once, which have no order among them.  Then
+    ``max_bytes_per_trigger`` can bound a batch, and so the memory of its tasks, for jobs that need no order.
     """
     reader = spark.readStream.schema(LANDED_PAGE_SCHEMA)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)

@@ -18,3 +18,15 @@ def test_files_landed_together_are_one_batch(spark, scratch):
     counted = streaming.read_latest(spark, f"{scratch}/out", streaming.PAGE_WINDOW_SCHEMA, ["window_start"])
     assert sorted(r["window_start"] for r in counted.collect()) == [r[4] for r in rows]
     assert "batch_id=0" in os.listdir(f"{scratch}/out")
+
+
+def test_a_batch_takes_a_bounded_share_of_the_files(spark, scratch):
+    start = datetime(2026, 1, 5)
+    rows = [(i, 1, i, 200, start + timedelta(hours=i), start + timedelta(days=2), None, []) for i in range(3)]
+    landed = spark.createDataFrame(rows, streaming.LANDED_PAGE_SCHEMA).coalesce(1)
+    landed.write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landing")
+    stream = streaming.read_landed_pages(spark, f"{scratch}/landing", max_files_per_trigger=None, max_bytes_per_trigger=1)
+    streaming.start_page_arrival_windows(stream, f"{scratch}/out", f"{scratch}/checkpoint", "9 days").awaitTermination()
+    counted = streaming.read_latest(spark, f"{scratch}/out", streaming.PAGE_WINDOW_SCHEMA, ["window_start"])
+    assert sorted((r["window_start"], r["pages"]) for r in counted.collect()) == [(r[4], 1) for r in rows]
+    assert {"batch_id=0", "batch_id=1", "batch_id=2"} <= set(os.listdir(f"{scratch}/out"))
