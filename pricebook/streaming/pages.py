@@ -108,12 +108,17 @@ def read_batches(spark: SparkSession, root: str, schema: str | StructType) -> Da
         return spark.createDataFrame([], schema)
 
 
+LOG_ROWS_A_TASK = 500_000  # updates that one task sorts to find the latest
+
+
 def read_latest(spark: SparkSession, root: str, schema: str, key: list[str]) -> DataFrame:
     """The latest row per key from an update log written by :func:`_log_updates`."""
     try:
         log = spark.read.schema(_with_batch_id(schema)).parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), log.count() // LOG_ROWS_A_TASK + 1)
+    log = log.repartition(tasks, *key)
     latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     cols = [c for c in log.columns if c != "batch_id"]
     return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(*cols)

@@ -30,3 +30,12 @@ def test_a_batch_takes_a_bounded_share_of_the_files(spark, scratch):
     counted = streaming.read_latest(spark, f"{scratch}/out", streaming.PAGE_WINDOW_SCHEMA, ["window_start"])
     assert sorted((r["window_start"], r["pages"]) for r in counted.collect()) == [(r[4], 1) for r in rows]
     assert {"batch_id=0", "batch_id=1", "batch_id=2"} <= set(os.listdir(f"{scratch}/out"))
+
+
+def test_a_longer_log_is_read_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "LOG_ROWS_A_TASK", 2)
+    for batch in range(2):
+        spark.range(40).selectExpr("id", f"{batch} AS seen").write.parquet(f"{scratch}/log/batch_id={batch}")
+    latest = streaming.read_latest(spark, f"{scratch}/log", "id bigint, seen int", ["id"])
+    assert sorted(map(tuple, latest.collect())) == [(i, 1) for i in range(40)]
+    assert latest.rdd.getNumPartitions() == 41
