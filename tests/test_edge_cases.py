@@ -135,3 +135,10 @@ def test_compat_bindings(spark):
     vm = skus_df(spark, [sku(1, "vm", capabilities=[("MaxNetworkInterfaces", "4"), ("MaxNetworkInterfaceS", "9")])])
     assert sku_tables.virtual_machines(vm).first()["maxnetworkinterfaces"] == 4
     assert sku_tables.virtual_machines(vm, compat=True).first()["maxnetworkinterfaces"] == 9
+
+
+def test_only_text_that_is_no_list_is_quarantined_as_such(spark):
+    # made-up capability texts for the test
+    texts = {"A": '{"name": "vCPUs"}', "B": "[", "C": "[]", "D": "[7]", "E": None, "F": '[{"name": "vCPUs", "value": "2"}]'}
+    found = sku_tables.sku_quarantine(skus_df(spark, [sku(1, n, capabilities=t) for n, t in texts.items()]))
+    assert sorted((r["name"], r["reason"]) for r in found.collect()) == [(n, "capabilities_not_array") for n in "AB"]
