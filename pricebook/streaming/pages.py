@@ -220,6 +220,8 @@ def start_vm_pricing(
         & (candidates["_sku"] == vm_groups["name"])
         & (candidates["_region"] == vm_groups["location"])
     )
-    joined = candidates.join(vm_groups, cond)
+    # Stored groups compress well, so a size-based broadcast could put all of them in every
+    # task's memory; a merge join keeps them distributed.
+    joined = candidates.join(vm_groups.hint("shuffle_merge"), cond)
     priced = joined.groupBy("run_id", *PRICING_GROUP).agg(*[F.max(m).alias(m) for m in MEASURES])
     return _log_updates(priced, target, checkpoint, "update", available_now)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from helpers import item
 from pricebook.streaming import pages as streaming
 
 
@@ -39,3 +42,24 @@ def test_a_longer_log_is_read_by_more_tasks(spark, scratch, monkeypatch):
     latest = streaming.read_latest(spark, f"{scratch}/log", "id bigint, seen int", ["id"])
     assert sorted(map(tuple, latest.collect())) == [(i, 1) for i in range(40)]
     assert latest.rdd.getNumPartitions() == 41
+
+
+def test_machine_groups_stay_distributed_while_pages_are_priced(spark, scratch, capsys):
+    day = datetime(2026, 1, 5)
+    groups = [(1, "A", "eastus", 4, 2, 0), (1, "A", "eastus", 8, 2, 0), (1, "B", "eastus", 4, 2, 0)]
+    key = ["run_id", "name", "location", "instance_memory", "vcpus", "gpus"]
+    schema = "run_id bigint, name string, location string, instance_memory int, vcpus int, gpus int"
+    stored = spark.createDataFrame(groups, schema).withColumn("instance_memory", F.col("instance_memory").cast("decimal(24,10)"))
+    stored.write.parquet(f"{scratch}/groups")
+    for page, (sku, price) in enumerate([("A", "3"), ("A", "5"), ("A", "4"), (None, "9"), ("C", "9")]):
+        offer = item(page, 0, arm_sku_name=sku, sku_name="A", product_name="A Series", unit_price=price)
+        rows = [(page, 1, page, 200, day, day, None, [offer[1:]])]
+        spark.createDataFrame(rows, streaming.LANDED_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        if page % 2 == 0:  # the stream stops and resumes
+            landed = streaming.read_landed_pages(spark, f"{scratch}/landing")
+            query = streaming.start_vm_pricing(landed, spark.read.parquet(f"{scratch}/groups"), f"{scratch}/out", f"{scratch}/checkpoint")
+            query.awaitTermination()
+            query.explain()
+            assert "Broadcast" not in capsys.readouterr().out
+    priced = streaming.read_latest(spark, f"{scratch}/out", streaming.VM_PRICING_STREAM_SCHEMA, key).collect()
+    assert sorted((r["name"], int(r["instance_memory"]), int(r["linux_on_demand_cost"])) for r in priced) == [("A", 4, 5), ("A", 8, 5)]
